@@ -21,7 +21,7 @@ def _col(c: Column | str) -> Column:
 def parse_day_first(col: Column | str) -> Column:
     """The date, or NULL when the text is not a valid day-first date. Never fails."""
     c = _col(col)
-    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, F.lit(DAY_FIRST_FORMAT)))
+    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, DAY_FIRST_FORMAT))
 
 
 def is_day_first_date(col: Column | str) -> Column:
