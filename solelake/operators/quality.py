@@ -78,13 +78,18 @@ def with_row_identity(df: DataFrame) -> DataFrame:
     """Make sure every row carries a unique identity in ``ROW_ID``.
 
     File readers of this package attach the file path and row index of the
-    scan. Other DataFrames get an id from ``monotonically_increasing_id``,
-    which is stable only when the DataFrame is deterministic (local data, a
-    checkpoint or a written table).
+    scan, which are the same however often a task is recomputed. Other
+    DataFrames get an id from ``monotonically_increasing_id`` and are then
+    checkpointed to the session's checkpoint folder, because the id of a
+    recomputed, reshuffled input could differ between the two uses of it.
     """
     if all(c in df.columns for c in ROW_ID):
         return df
-    return df.withColumn("_rid_file", F.lit("")).withColumn("_rid_index", F.monotonically_increasing_id())
+    from solelake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    with_id = df.withColumn("_rid_file", F.lit("")).withColumn("_rid_index", F.monotonically_increasing_id())
+    return with_id.checkpoint(eager=True)
 
 
 def first_row_flags(df: DataFrame, key: str = "order_id", order: list[str] | None = None) -> DataFrame:
