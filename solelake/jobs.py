@@ -191,8 +191,7 @@ def duplicate_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transform_valid(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Typed cleaned rows from the feed rows that pass validation."""
-    tagged = quality.validate_feed(order_feed(spark, tables_dir))
-    return clean_of(tagged.where(F.col("rejection_reason").isNull()), run_ts)
+    return clean_of(quality.accepted_rows(order_feed(spark, tables_dir)), run_ts)
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,9 +257,7 @@ def brand_kpis_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_clean(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    feed = legacy_feed(spark, tables_dir)
-    tagged = quality.validate_feed(feed)
-    return clean_of(tagged.where(F.col("rejection_reason").isNull()), run_ts)
+    return clean_of(quality.accepted_rows(legacy_feed(spark, tables_dir)), run_ts)
 
 
 def legacy_overall_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from solelake.functions.dates import calendar_names, parse_day_first
 from solelake.functions.names import camel_case_names
-from solelake.functions.numbers import decimal_literal, round_half_up, to_decimal, to_whole_number
+from solelake.functions.numbers import decimal_literal, is_finite_number, round_half_up, to_decimal, to_whole_number
 from solelake.schemas import CLEAN_SCHEMA, MONEY, PERCENT, RATING, SIZE, WIDE
 from solelake.operators.contracts import conform_to_schema
 
@@ -88,6 +88,22 @@ def calendar_columns(df: DataFrame, date_col: str = "order_date") -> dict[str, C
     return {"parsed": parsed, **names}
 
 
+def typed_inputs(valid: DataFrame) -> DataFrame:
+    """Every numeric and date input read once, in its own projection.
+
+    The later arithmetic and overflow checks refer to these columns several
+    times; computing them once keeps the regular expressions and casts from
+    being evaluated again inside each branch.
+    """
+    out = {}
+    for c in ["size", "base_price_usd", "discount_percent", "units_sold", "customer_rating", "final_price_usd"]:
+        if c in valid.columns:
+            out[f"_num_{c}"] = is_finite_number(c)
+    if _has(valid, "order_date"):
+        out["_date"] = parse_day_first("order_date")
+    return valid.withColumns(out)
+
+
 def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
     """Typed cleaned rows, in the cleaned layer's layout, from accepted feed rows.
 
@@ -96,39 +112,81 @@ def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
     fails the job.
     """
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
-    prices = price_columns(valid)
-    cal = calendar_columns(valid) if _has(valid, "order_date") else {}
-    t = price_terms(valid)
+    staged = typed_inputs(valid)
+    numbers = {c: F.when(F.col(f"_num_{c}"), F.col(c).try_cast(t)) for c, t in
+               [("size", SIZE), ("base_price_usd", MONEY), ("discount_percent", PERCENT),
+                ("units_sold", T.DecimalType(38, 18)), ("customer_rating", RATING),
+                ("final_price_usd", T.DecimalType(27, 9))] if c in staged.columns}
+    staged = staged.withColumns({f"_v_{c}": v for c, v in numbers.items()})
+
+    def checked(c: str, dtype: T.DataType) -> Column:
+        v = F.col(f"_v_{c}")
+        return F.when(F.col(f"_num_{c}") & v.isNull(),
+                      F.raise_error(F.concat(F.lit(f"{c} does not fit {dtype.simpleString()}: "), F.col(c)))
+                      ).otherwise(v)
+
+    terms = {}
+    if "base_price_usd" in numbers:
+        terms["p"] = checked("base_price_usd", MONEY)
+    if "discount_percent" in numbers:
+        terms["d"] = F.coalesce(checked("discount_percent", PERCENT), F.lit(0).cast(PERCENT))
+    if "units_sold" in numbers:
+        wide = checked("units_sold", T.DecimalType(38, 18))
+        terms["u"] = F.coalesce(round_half_up(F.round(wide, 0), T.DecimalType(10, 0), "units_sold"),
+                                F.lit(0).cast(T.DecimalType(10, 0)))
+    if "size" in numbers:
+        terms["size"] = checked("size", SIZE)
+    if "customer_rating" in numbers:
+        terms["rating"] = checked("customer_rating", RATING)
+    staged = staged.withColumns({f"_t_{k}": v for k, v in terms.items()})
+
+    pct = decimal_literal("0.01")
+    p, d, u = (F.col(f"_t_{k}") if k in terms else None for k in ("p", "d", "u"))
+    exact_final = None
+    prices: dict[str, Column] = {}
+    if p is not None and d is not None:
+        exact_final = (p * (F.lit(1) - d * pct)).cast(T.DecimalType(27, 8))
+        prices["discount_amount"] = round_half_up(p * d * pct, MONEY, "discount_amount")
+    elif "final_price_usd" in numbers:
+        exact_final = F.col("_v_final_price_usd")
+    if exact_final is not None:
+        prices["final_price_usd"] = round_half_up(exact_final, MONEY, "final_price_usd")
+        if u is not None:
+            prices["revenue_usd"] = round_half_up(exact_final * u, MONEY, "revenue_usd")
+    date = F.col("_date") if "_date" in staged.columns else F.lit(None).cast("date")
+    cal = calendar_names(date)
 
     def src(name: str) -> Column:
         return F.col(name) if name in valid.columns else F.lit(None).cast("string")
 
+    def term(k: str) -> Column:
+        return F.col(f"_t_{k}") if k in terms else F.lit(None)
+
     derived = {
         "order_id": src("order_id"),
-        "order_date": cal.get("parsed", F.lit(None).cast("date")),
+        "order_date": date,
         "brand": src("brand"),
         "model_name": src("model_name"),
         "category": src("category"),
         "gender": src("gender"),
-        "size": to_decimal("size", SIZE, "size") if _has(valid, "size") else F.lit(None),
+        "size": term("size"),
         "color": src("color"),
-        "base_price_usd": t.get("p", F.lit(None)),
-        "discount_percent": t.get("d", F.lit(None)),
+        "base_price_usd": term("p"),
+        "discount_percent": term("d"),
         "final_price_usd": prices.get("final_price_usd", F.lit(None)),
-        "units_sold": t.get("u", F.lit(None)),
+        "units_sold": term("u"),
         "revenue_usd": prices.get("revenue_usd", F.lit(None)),
         "payment_method": src("payment_method"),
         "sales_channel": src("sales_channel"),
         "country": src("country"),
         "customer_income_level": src("customer_income_level"),
-        "customer_rating": to_decimal("customer_rating", RATING, "customer_rating")
-        if _has(valid, "customer_rating") else F.lit(None),
-        "year": cal.get("year", F.lit(None)),
-        "month": cal.get("month", F.lit(None)),
-        "day_of_week": cal.get("day_of_week", F.lit(None)),
+        "customer_rating": term("rating"),
+        "year": cal["year"],
+        "month": cal["month"],
+        "day_of_week": cal["day_of_week"],
         "discount_amount": prices.get("discount_amount", F.lit(None)),
         "validation_timestamp": ts,
     }
     names = camel_case_names(list(derived))
-    out = valid.select(*[c.alias(n) for c, n in zip(derived.values(), names)])
+    out = staged.select(*[c.alias(n) for c, n in zip(derived.values(), names)])
     return conform_to_schema(out, CLEAN_SCHEMA)
