@@ -88,3 +88,11 @@ def check_primary_key(df: DataFrame, key: str = "orderId") -> DataFrame:
     """One row per ``key`` value that is NULL or repeated: the value and its ``occurrences``."""
     return key_violations(df, [key]).select(key, "occurrences")
 
+
+
+AUDIT_COLUMNS = ("ingestion_timestamp", "ingestionTimestamp")
+
+
+def drop_columns(df: DataFrame, names: tuple[str, ...] = AUDIT_COLUMNS) -> DataFrame:
+    """Drop the named columns that are present (by default the load time, in either spelling)."""
+    return df.drop(*[n for n in names if n in df.columns])

@@ -164,6 +164,14 @@ def tag_rejections(feed: DataFrame, rules: list[Rule] | None = None, dedup_key:
     return out.select(*keep, "rejection_reason")
 
 
+def union_rejected(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of rejected rows produced by rules run separately, aligned by column name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Feed rows tagged with their first failing rule (``rejection_reason``), or NULL."""
     return tag_rejections(feed)
