@@ -19,7 +19,7 @@ from solelake.functions.dates import parse_day_first, require_day_first
 from solelake.functions.names import camel_case_names
 from solelake.functions.numbers import is_finite_number, to_decimal
 from solelake.operators import kpis, quality, reports
-from solelake.operators.contracts import add_audit_timestamp, check_primary_key as primary_key_violations
+from solelake.operators.constraints import add_audit_timestamp, check_primary_key as primary_key_violations
 from solelake.operators.transform import (WIDE_PERCENT, calendar_columns as calendar_of, coerce_numeric as coerce,
                                           fill_defaults as fill, price_columns as prices, transform_valid as clean_of)
 from solelake.plans.bronze import build_bronze as bronze_job

@@ -1 +1 @@
-"""DataFrame operators: quality rules, cleaning, table contracts, KPIs and reports."""
+"""DataFrame operators: quality rules, cleaning, table constraints, KPIs and reports."""

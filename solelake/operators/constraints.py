@@ -1,4 +1,4 @@
-"""Table contracts that Parquet does not enforce by itself.
+"""Table constraints that Parquet does not enforce by itself.
 
 ``conform_to_schema`` fits rows to a declared layout by column name: absent
 columns become NULL, values are cast to the declared types (an overflow

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solelake.operators.contracts import conform_to_schema
+from solelake.operators.constraints import conform_to_schema
 from solelake.schemas import AVG_UNITS, GOLD_KEYS, GOLD_SCHEMAS, GOLD_TABLES, RATING, REVENUE_TOTAL, GOLD_TEXT_LENGTHS
 from solelake.functions.numbers import round_half_up
 

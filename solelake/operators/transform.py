@@ -20,7 +20,7 @@ from solelake.functions.dates import calendar_names, parse_day_first
 from solelake.functions.names import camel_case_names
 from solelake.functions.numbers import decimal_literal, is_finite_number, round_half_up, to_decimal, to_whole_number
 from solelake.schemas import CLEAN_SCHEMA, MONEY, PERCENT, RATING, SIZE, WIDE
-from solelake.operators.contracts import conform_to_schema
+from solelake.operators.constraints import conform_to_schema
 
 
 def _has(df: DataFrame, *cols: str) -> bool:

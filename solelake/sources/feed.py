@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solelake.functions.nulls import null_if_missing
-from solelake.operators.contracts import enforce_lengths
+from solelake.operators.constraints import enforce_lengths
 from solelake.operators.quality import ROW_ID
 from solelake.schemas import POSITION_COLUMNS, SOURCE_COLUMNS, SOURCE_TEXT_LENGTHS
 

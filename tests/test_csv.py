@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from solelake.operators import quality
-from solelake.operators.contracts import drop_columns
+from solelake.operators.constraints import drop_columns
 from solelake.plans.refresh import run_full_refresh
 from solelake.plans.warehouse import Warehouse
 from solelake.schemas import SOURCE_COLUMNS
