@@ -326,3 +326,15 @@ def layer_row_counts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     """Rows read and written at each stage of one refresh into a fresh warehouse."""
     wh = Warehouse(new_run_root(spark, "row_counts"))
     return row_counts_of(order_feed(spark, tables_dir), wh, run_ts)
+
+
+# Feed monitoring --------------------------------------------------------------
+
+def sent_price_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: accepted rows whose sent final price or revenue differs from the recomputed value."""
+    return reports.sent_price_mismatches(quality.accepted_rows(order_feed(spark, tables_dir)))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing month: rows dated 30 or more days before their file landed."""
+    return reports.late_arrivals(order_feed(spark, tables_dir))

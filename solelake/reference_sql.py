@@ -314,3 +314,23 @@ UNION ALL SELECT 'gold_monthly_sales', (SELECT count(*) FROM ({monthly_sales('SE
 UNION ALL SELECT 'gold_channel_performance', (SELECT count(*) FROM ({channel_performance('SELECT * FROM c')}))
 UNION ALL SELECT 'gold_country_performance', (SELECT count(*) FROM ({country_performance('SELECT * FROM c')}))
 UNION ALL SELECT 'gold_overall_metrics', 1"""
+
+SENT_PRICE_MISMATCHES = f"""SELECT src_file, count(*) AS accepted,
+  count(*) FILTER (WHERE sf IS NULL OR sf IS DISTINCT FROM fp) AS final_price_mismatches,
+  count(*) FILTER (WHERE sr IS NULL OR sr IS DISTINCT FROM rv) AS revenue_mismatches,
+  CAST(sum(CASE WHEN sr IS NOT NULL THEN CAST(rv AS DECIMAL(38,4)) - sr END) AS DECIMAL(38,4)) AS revenue_gap_usd
+FROM (
+  SELECT src_file, {_dec('final_price_usd', 'DECIMAL(38,4)')} AS sf, {_dec('revenue_usd', 'DECIMAL(38,4)')} AS sr,
+    CAST(p * (1 - d * 0.01) AS DECIMAL(15,4)) AS fp, CAST(p * (1 - d * 0.01) * u AS DECIMAL(15,4)) AS rv
+  FROM (SELECT *, TRY_CAST(base_price_usd AS DECIMAL(15,4)) AS p,
+      coalesce({_dec('discount_percent', 'DECIMAL(12,2)')}, 0) AS d,
+      CAST(round(TRY_CAST(units_sold AS DECIMAL(38,18)), 0) AS INTEGER) AS u
+    FROM ({VALIDATED_FEED}) WHERE rejection_reason IS NULL))
+GROUP BY src_file"""
+
+LATE_ARRIVALS = f"""SELECT CAST(year(landed_at AT TIME ZONE 'UTC') AS INTEGER) AS land_year,
+  CAST(month(landed_at AT TIME ZONE 'UTC') AS INTEGER) AS land_month, count(*) AS rows, count(days) AS dated_rows,
+  count(*) FILTER (WHERE days >= 30) AS late_rows, CAST(max(days) AS INTEGER) AS max_days_late
+FROM (SELECT landed_at, CAST(date_diff('day', {_parsed_date('order_date')}, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days
+      FROM ({FEED_CELLS}))
+GROUP BY 1, 2"""

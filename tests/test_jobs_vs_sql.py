@@ -56,6 +56,8 @@ CASES = {
     "gold_overall_metrics": (jobs.gold_overall_metrics, sql.OVERALL_METRICS),
     "layer_row_counts": (jobs.layer_row_counts, sql.REFRESH_ROW_COUNTS),
     "rejection_counts": (jobs.rejection_counts, sql.REJECTION_COUNTS),
+    "sent_price_mismatches": (jobs.sent_price_mismatches, sql.SENT_PRICE_MISMATCHES),
+    "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS),
 }
 
 
