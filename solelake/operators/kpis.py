@@ -86,10 +86,55 @@ GOLD_BUILDERS = {
 
 
 def gold_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """All five KPI tables, keyed by table name."""
+    """All five KPI tables, keyed by table name, each from its own aggregate."""
     return {name: build(clean) for name, build in GOLD_BUILDERS.items()}
 
 
+PARTIAL_KEYS = ["brand", "year", "month", "salesChannel", "country"]
+
+
+def kpi_partials(clean: DataFrame) -> DataFrame:
+    """Sums and counts per (brand, year, month, channel, country), from one scan of the cleaned layer.
+
+    Every KPI table is a re-aggregation of these rows, whose number is bounded
+    by the key combinations present, not by the number of orders.
+    """
+    return clean.groupBy(*PARTIAL_KEYS).agg(
+        F.sum("revenueUsd").alias("revenue"),
+        F.sum(F.col("unitsSold").cast("bigint")).alias("units"),
+        F.count("unitsSold").alias("units_n"),
+        F.count("orderId").alias("orders"),
+        F.sum("customerRating").alias("rating_sum"),
+        F.count("customerRating").alias("rating_n"),
+    )
+
+
+def _mean(total: Column, n: Column, sum_type: T.DecimalType) -> Column:
+    # Same operand types as Spark's avg over the cleaned column, so the quotient rounds identically.
+    return F.when(n > 0, total.cast(sum_type) / n.cast(T.DecimalType(20, 0)))
+
+
+def gold_tables_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
+    """The five KPI tables re-aggregated from ``kpi_partials`` rows."""
+    revenue = round_half_up(F.sum("revenue"), REVENUE_TOTAL, "total_revenue_usd").alias("total_revenue_usd")
+    units = F.sum("units").alias("total_units_sold")
+    orders = F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders")
+    rating6 = round_half_up(_mean(F.sum("rating_sum"), F.sum("rating_n"), T.DecimalType(13, 2)),
+                            T.DecimalType(7, 6), "avg_customer_rating")
+    rating = round_half_up(rating6, RATING, "avg_customer_rating").alias("avg_customer_rating")
+    units4 = round_half_up(_mean(F.sum("units"), F.sum("units_n"), T.DecimalType(20, 0)), T.DecimalType(14, 4),
+                           "avg_units_per_order")
+    avg_units = round_half_up(units4, AVG_UNITS, "avg_units_per_order").alias("avg_units_per_order")
+    out = {
+        "gold_brand_performance": partials.groupBy("brand").agg(revenue, units, orders, rating),
+        "gold_monthly_sales": partials.groupBy("year", "month").agg(revenue, units, orders),
+        "gold_channel_performance": partials.groupBy("salesChannel").agg(revenue, orders, avg_units),
+        "gold_country_performance": partials.groupBy("country").agg(revenue, orders),
+        "gold_overall_metrics": partials.agg(revenue, units, orders, rating).withColumn("id", F.lit(1)),
+    }
+    return {name: _finish(df, name) for name, df in out.items()}
+
+
 def sort_monthly(monthly: DataFrame) -> DataFrame:
     """Monthly rows with ``position``: year ascending (NULL first), then month name as text.
 

@@ -122,3 +122,13 @@ def test_absent_columns_skip_their_rules(spark):
     assert tagged[11] is None and tagged[12] is None
     clean = transform_valid(quality.validate_feed(df).where(F.col("rejection_reason").isNull()), RUN_TS)
     assert clean.where(F.col("discountPercent").isNotNull()).count() == 0
+
+
+def test_kpis_from_partials_equal_direct_kpis(spark, data_root):
+    for folder in ["sf0.01", "odd"]:
+        clean = spark.read.parquet(f"{data_root}/{folder}/clean_orders.parquet")
+        direct = kpis.gold_tables(clean)
+        shared = kpis.gold_tables_from_partials(kpis.kpi_partials(clean))
+        for name, df in direct.items():
+            assert df.schema == shared[name].schema, name
+            assert df.exceptAll(shared[name]).count() == 0 and shared[name].exceptAll(df).count() == 0, name
