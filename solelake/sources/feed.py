@@ -45,9 +45,22 @@ def feed_cells(raw: DataFrame, columns: list[str] | None = None, fill_absent: bo
     return raw.select(*cols)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has task slots.
+
+    A feed stored as a few large row groups scans as a few tasks, leaving the
+    per-row parsing before the first shuffle to them alone. Large inputs have
+    far more splits than slots and are left as they are. Rows carry their scan
+    identity already, so where a row lands does not change any result.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    return df.repartition(slots) if parts < slots else df
+
+
 def read_feed(spark: SparkSession, path: str, fill_absent: bool = False) -> DataFrame:
     """Feed rows stored as Parquet, cells as received with missing tokens NULL."""
-    raw = _with_scan_identity(spark.read.parquet(path))
+    raw = spread_small_scan(_with_scan_identity(spark.read.parquet(path)))
     return feed_cells(raw, fill_absent=fill_absent)
 
 
