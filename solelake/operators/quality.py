@@ -184,26 +184,24 @@ def rule_verdicts(feed: DataFrame, reasons: list[str]) -> Column:
 
 
 def first_rows(feed: DataFrame, key: str = "order_id", order: list[str] | None = None) -> DataFrame:
-    """The first row of each key value in file order, whole, from one aggregate.
+    """The first row of each key value in file order, whole.
 
-    ``min`` over a struct that starts with the position picks the first row and
-    carries its cells; it is combined map-side, so each task sends one row per
-    key to the shuffle and a hot key never gathers its rows in one place.
+    The narrow first-row aggregate (combined map-side) names each winner by
+    its row identity; a semi-join on that unique identity then keeps the
+    winners' full rows, so no task sorts whole rows by key and a hot key
+    never gathers its rows in one place.
     """
-    order = order or FILE_ORDER
     feed = with_row_identity(feed)
-    rest = [c for c in feed.columns if c not in order + ROW_ID + [key]]
-    packed = F.struct(*[F.col(c) for c in order + ROW_ID + rest]).alias("_row")
-    firsts = feed.groupBy(key).agg(F.min(packed).alias("_row"))
-    return firsts.select(key, *[F.col(f"_row.{c}").alias(c) for c in order + ROW_ID + rest]).select(*feed.columns)
+    winners = first_row_flags(feed, key, order).drop("_first")
+    return feed.join(winners, ROW_ID, "left_semi")
 
 
 def accepted_rows(feed: DataFrame, rules: list[Rule] | None = None, dedup_key: str = "order_id") -> DataFrame:
     """Feed rows that pass every rule, without tagging the rejected ones.
 
     A row is accepted exactly when it is the first of its key value and passes
-    the other rules, so the first rows are taken from one aggregate and no
-    join back to all rows is needed.
+    the other rules, so only the first rows are kept (a semi-join) and no row
+    is tagged.
     """
     cols = [c for c in feed.columns if c not in ROW_ID]
     base = first_rows(feed, dedup_key) if dedup_key in feed.columns else feed
