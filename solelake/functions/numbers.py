@@ -16,10 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A finite decimal literal, anchored at both ends.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Whitespace allowed around a number: exactly what the decimal cast trims.
+_SPACE = "[ \\t\\n\\f\\r]"
+# A finite decimal literal, anchored at both ends (\z: a trailing line break is not skipped).
+NUMBER_PATTERN = rf"^{_SPACE}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_SPACE}*\z"
 # A literal whose mantissa has a non-zero digit and which starts with '-'.
-NEGATIVE_PATTERN = r"^\s*-[0.]*[1-9]"
+NEGATIVE_PATTERN = rf"^{_SPACE}*-[0.]*[1-9]"
 
 
 def _col(c: Column | str) -> Column:

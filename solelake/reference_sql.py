@@ -16,7 +16,7 @@ from solelake.schemas import SOURCE_COLUMNS
 RUN_TS = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-_NUM = r"'\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*'"
+_NUM = r"'[ \t\n\f\r]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\n\f\r]*'"
 _DATE = "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
 
 
@@ -35,7 +35,7 @@ LEGACY_COLUMNS = [c for c in SOURCE_COLUMNS if c not in ("discount_percent", "cu
 FEED_CELLS = _cells("order_feed", SOURCE_COLUMNS)
 LEGACY_CELLS = _cells("legacy_feed", LEGACY_COLUMNS)
 
-_DISCOUNT_OUT = (f"({_num('discount_percent')} AND (regexp_matches(discount_percent, '^\\s*-[0.]*[1-9]') "
+_DISCOUNT_OUT = (f"({_num('discount_percent')} AND (regexp_matches(discount_percent, '^[ \\t\\n\\f\\r]*-[0.]*[1-9]') "
                  "OR TRY_CAST(discount_percent AS DECIMAL(38,30)) IS NULL "
                  "OR TRY_CAST(discount_percent AS DECIMAL(38,30)) > 100))")
 

@@ -132,3 +132,14 @@ def test_kpis_from_partials_equal_direct_kpis(spark, data_root):
         for name, df in direct.items():
             assert df.schema == shared[name].schema, name
             assert df.exceptAll(shared[name]).count() == 0 and shared[name].exceptAll(df).count() == 0, name
+
+
+def test_without_discount_the_sent_final_price_feeds_revenue(spark):
+    # Made-up rows of an export without a discount column.
+    rows = [{"order_id": "L1", "brand": "b", "units_sold": "3", "base_price_usd": "10", "final_price_usd": "9.99995"},
+            {"order_id": "L2", "brand": "b", "units_sold": "2", "base_price_usd": "10", "final_price_usd": "n/a"}]
+    df = feed_rows(spark, rows).drop("discount_percent", "customer_rating", "customer_income_level")
+    clean = {r.orderId: r for r in transform_valid(quality.accepted_rows(df), RUN_TS).collect()}
+    assert clean["L1"].finalPriceUsd == Decimal("10.0000") and clean["L1"].revenueUsd == Decimal("29.9999")
+    assert clean["L1"].discountAmount is None and clean["L1"].discountPercent is None
+    assert clean["L2"].finalPriceUsd is None and clean["L2"].revenueUsd is None
