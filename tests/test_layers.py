@@ -57,3 +57,13 @@ def test_partitioned_write_prunes_by_year(spark, tmp_path):
     only = back.where("year = 2021")
     assert [r.v for r in only.collect()] == ["b"]
     assert "PartitionFilters: [isnotnull(year" in only._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark):
+    from solelake.sources.feed import spread_small_scan
+
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small_scan(one).rdd.getNumPartitions() == slots
+    many = spark.range(100).repartition(slots + 3)
+    assert spread_small_scan(many) is many
