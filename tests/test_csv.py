@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from solelake.operators import quality
 from solelake.operators.constraints import drop_columns
@@ -81,4 +80,3 @@ def test_union_of_separately_run_rules(spark):
     out = quality.union_rejected([a, b])
     assert sorted((r.order_id, r.rejection_reason) for r in out.collect()) == [
         ("x", "missing brand"), ("y", "duplicate order_id")]
-    assert F is not None

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solelake.functions import (camel_case, camel_case_names, is_finite_number, null_if_missing, parse_day_first,
