@@ -143,3 +143,18 @@ def test_without_discount_the_sent_final_price_feeds_revenue(spark):
     assert clean["L1"].finalPriceUsd == Decimal("10.0000") and clean["L1"].revenueUsd == Decimal("29.9999")
     assert clean["L1"].discountAmount is None and clean["L1"].discountPercent is None
     assert clean["L2"].finalPriceUsd is None and clean["L2"].revenueUsd is None
+
+
+def test_over_long_text_fails_instead_of_being_cut(spark):
+    import pytest
+
+    from solelake.sources.feed import conform_feed
+
+    # Made-up row with a brand one character over its declared 255.
+    rows = [{"order_id": "X1", "brand": "b" * 256, "units_sold": "1", "base_price_usd": "1"}]
+    with pytest.raises(Exception, match="longer than 255"):
+        conform_feed(feed_rows(spark, rows)).collect()
+    with pytest.raises(Exception, match="longer than 255"):
+        transform_valid(quality.accepted_rows(feed_rows(spark, rows)), RUN_TS).collect()
+    ok = [{"order_id": "X1", "brand": "b" * 255, "units_sold": "1", "base_price_usd": "1"}]
+    assert transform_valid(quality.accepted_rows(feed_rows(spark, ok)), RUN_TS).count() == 1
