@@ -36,3 +36,14 @@ def test_revenue_quantiles_within_rank_error(spark, sf001, duck001):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks, f"{brand}: {est} is not one of the group's values"
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_month_and_day_buckets_are_utc_in_any_session_zone(spark, sf001):
+    utc = {tuple(r) for r in jobs.late_arrivals(spark, sf001).collect()}
+    days = {tuple(r) for r in jobs.dead_letter_summary(spark, sf001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert {tuple(r) for r in jobs.late_arrivals(spark, sf001).collect()} == utc
+        assert {tuple(r) for r in jobs.dead_letter_summary(spark, sf001).collect()} == days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
