@@ -64,28 +64,64 @@ def read_feed(spark: SparkSession, path: str, fill_absent: bool = False) -> Data
     return feed_cells(raw, fill_absent=fill_absent)
 
 
+# Cells read per CSV line before binding by header; wider lines fail the read.
+MAX_CSV_COLUMNS = 64
+
+
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Delivered CSV files: header binding, doubled-quote escapes, no type inference.
+    """Delivered CSV files, each bound by its own header, with doubled-quote escapes.
+
+    Files in one folder may order their columns differently or lack some (an
+    older export): every file's first line is its header, and each wanted
+    column takes the cell at that name's position in it (NULL when absent).
+    Cells are read untyped; missing-value tokens become NULL afterwards.
 
     ``src_file`` is the file path, ``landed_at`` its modification time and
-    ``src_row`` the data line number within the file. ``multi_line`` allows
-    quoted line breaks inside a cell (and keeps each file in one split).
+    ``src_row`` the data line number within the file. With ``multi_line``
+    (needed for quoted line breaks) each file is read whole by one task, so
+    line numbers follow from the read order; otherwise a window over each
+    file's lines numbers them. The numbered lines are checkpointed, so
+    header and data rows agree on them however often a task is recomputed.
     """
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-        .option("inferSchema", False).option("nullValue", None).option("emptyValue", "")
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("src_file"),
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+
+    from solelake.session import ensure_checkpoint_dir
+
+    # One cell more than the limit: it must stay empty, so no wider line loses cells unnoticed.
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_COLUMNS + 1)])
+    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)])
+    overflow = F.col(f"_c{MAX_CSV_COLUMNS}")
+    checked = F.when(overflow.isNotNull(), F.raise_error(
+        F.concat(F.lit(f"CSV line wider than {MAX_CSV_COLUMNS} cells in "), F.col("_metadata.file_path")))
+    ).otherwise(cells)
+    lines = (
+        spark.read.schema(positional).option("header", False).option("escape", '"')
+        .option("multiLine", multi_line).csv(path)
+        .select(checked.alias("_cells"), F.col("_metadata.file_path").alias("src_file"),
                 F.col("_metadata.file_modification_time").alias("landed_at"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_seq"))
     )
-    # Line numbers within a file; the window holds one file's rows.
-    from pyspark.sql import Window
-    w = Window.partitionBy("src_file").orderBy("_block", "_seq")
-    numbered = raw.withColumn("src_row", F.row_number().over(w).cast("bigint"))
-    numbered = numbered.withColumn("_rid_file", F.col("src_file")).withColumn("_rid_index", F.col("src_row"))
-    return feed_cells(numbered)
+    ensure_checkpoint_dir(spark)
+    lines = lines.checkpoint(eager=True)
+    if multi_line:
+        starts = lines.groupBy("src_file").agg(F.min("_seq").alias("_start"))
+        numbered = lines.join(starts, "src_file").withColumn("_line", F.col("_seq") - F.col("_start"))
+    else:
+        w = Window.partitionBy("src_file").orderBy("_block", "_seq")
+        numbered = lines.withColumn("_line", F.row_number().over(w) - 1)
+    headers = numbered.where(F.col("_line") == 0).select("src_file", F.col("_cells").alias("_header"))
+    data = numbered.where(F.col("_line") > 0).join(headers, "src_file")
+    bound = []
+    for c in SOURCE_COLUMNS:
+        pos = F.array_position(F.col("_header"), c)
+        bound.append(F.when(pos > 0, F.element_at(F.col("_cells"), pos.cast("int"))).alias(c))
+    out = data.select(
+        "src_file", F.col("_line").cast("bigint").alias("src_row"), "landed_at", *bound,
+        F.col("src_file").alias("_rid_file"), F.col("_line").cast("bigint").alias("_rid_index"),
+    )
+    return feed_cells(out)
 
 
 def conform_feed(feed: DataFrame, check_lengths: bool = True) -> DataFrame:

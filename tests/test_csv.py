@@ -80,3 +80,20 @@ def test_union_of_separately_run_rules(spark):
     out = quality.union_rejected([a, b])
     assert sorted((r.order_id, r.rejection_reason) for r in out.collect()) == [
         ("x", "missing brand"), ("y", "duplicate order_id")]
+
+
+def test_files_with_different_headers_in_one_folder(spark, tmp_path):
+    landing = tmp_path / "mixed"
+    landing.mkdir()
+    cells = {"order_id": "B1", "brand": "Asics", "units_sold": "3", "base_price_usd": "20", "discount_percent": "5"}
+    _write(landing / "current.csv", HEADER, [_line(**cells)])
+    # An older layout: other column order, and no discount column at all.
+    older = [c for c in reversed(SOURCE_COLUMNS) if c != "discount_percent"]
+    _write(landing / "older.csv", ",".join(older), [",".join({**cells, "order_id": "B2"}.get(c, "") for c in older),
+                                                    ",".join({**cells, "order_id": "B3"}.get(c, "") for c in older)])
+    rows = {r.order_id: r for r in read_feed_csv(spark, str(landing)).collect()}
+    assert set(rows) == {"B1", "B2", "B3"}
+    for oid in rows:
+        assert (rows[oid].brand, rows[oid].units_sold, rows[oid].base_price_usd) == ("Asics", "3", "20")
+    assert rows["B1"].discount_percent == "5" and rows["B2"].discount_percent is None
+    assert sorted(r.src_row for r in rows.values()) == [1, 1, 2]
