@@ -34,11 +34,12 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--warehouse", required=True)
     gold = sub.add_parser("gold", help="KPI tables from the current cleaned layer")
     gold.add_argument("--warehouse", required=True)
-    stream = sub.add_parser("stream-silver", help="process newly landed Parquet feed files")
+    stream = sub.add_parser("stream-silver", help="process newly landed feed files (CSV or Parquet)")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--warehouse", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--max-files", type=int, default=None)
+    stream.add_argument("--format", choices=["parquet", "csv"], default="csv", help="format of the landed files")
     args = parser.parse_args(argv)
 
     spark = build_session("solelake-" + args.command)
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
             failure.report.show(truncate=False)
             return 1
     else:
-        stream_to_silver(spark, args.landing, wh, args.checkpoint, args.max_files)
+        stream_to_silver(spark, args.landing, wh, args.checkpoint, args.max_files, args.format)
     return 0
 
 

@@ -68,43 +68,38 @@ def read_feed(spark: SparkSession, path: str, fill_absent: bool = False) -> Data
 MAX_CSV_COLUMNS = 64
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Delivered CSV files, each bound by its own header, with doubled-quote escapes.
-
-    Files in one folder may order their columns differently or lack some (an
-    older export): every file's first line is its header, and each wanted
-    column takes the cell at that name's position in it (NULL when absent).
-    Cells are read untyped; missing-value tokens become NULL afterwards.
-
-    ``src_file`` is the file path, ``landed_at`` its modification time and
-    ``src_row`` the data line number within the file. With ``multi_line``
-    (needed for quoted line breaks) each file is read whole by one task, so
-    line numbers follow from the read order; otherwise a window over each
-    file's lines numbers them. The numbered lines are checkpointed, so
-    header and data rows agree on them however often a task is recomputed.
-    """
-    from pyspark.sql import Window
+def csv_line_schema():
+    """Untyped positional cells, plus one sentinel cell that must stay empty."""
     from pyspark.sql import types as T
 
-    from solelake.session import ensure_checkpoint_dir
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_COLUMNS + 1)])
 
-    # One cell more than the limit: it must stay empty, so no wider line loses cells unnoticed.
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_COLUMNS + 1)])
+
+def csv_lines(raw: DataFrame) -> DataFrame:
+    """Positional CSV cells as one array with the file, its modification time and split start."""
     cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)])
     overflow = F.col(f"_c{MAX_CSV_COLUMNS}")
     checked = F.when(overflow.isNotNull(), F.raise_error(
         F.concat(F.lit(f"CSV line wider than {MAX_CSV_COLUMNS} cells in "), F.col("_metadata.file_path")))
     ).otherwise(cells)
-    lines = (
-        spark.read.schema(positional).option("header", False).option("escape", '"')
-        .option("multiLine", multi_line).csv(path)
-        .select(checked.alias("_cells"), F.col("_metadata.file_path").alias("src_file"),
-                F.col("_metadata.file_modification_time").alias("landed_at"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_seq"))
-    )
+    return raw.select(checked.alias("_cells"), F.col("_metadata.file_path").alias("src_file"),
+                      F.col("_metadata.file_modification_time").alias("landed_at"),
+                      F.col("_metadata.file_block_start").alias("_block"))
+
+
+def bind_csv_lines(lines: DataFrame, multi_line: bool = True) -> DataFrame:
+    """Feed rows from positional CSV lines, each file bound by its own first line (the header).
+
+    Lines are numbered and checkpointed first, so header and data rows agree on
+    the numbering however often a task is recomputed.
+    """
+    from pyspark.sql import Window
+
+    from solelake.session import ensure_checkpoint_dir
+
+    spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
-    lines = lines.checkpoint(eager=True)
+    lines = lines.withColumn("_seq", F.monotonically_increasing_id()).checkpoint(eager=True)
     if multi_line:
         starts = lines.groupBy("src_file").agg(F.min("_seq").alias("_start"))
         numbered = lines.join(starts, "src_file").withColumn("_line", F.col("_seq") - F.col("_start"))
@@ -124,6 +119,25 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     return feed_cells(out)
 
 
+def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Delivered CSV files, each bound by its own header, with doubled-quote escapes.
+
+    Files in one folder may order their columns differently or lack some (an
+    older export): every file's first line is its header, and each wanted
+    column takes the cell at that name's position in it (NULL when absent).
+    Cells are read untyped; missing-value tokens become NULL afterwards.
+
+    ``src_file`` is the file path, ``landed_at`` its modification time and
+    ``src_row`` the data line number within the file. With ``multi_line``
+    (needed for quoted line breaks) each file is read whole by one task, so
+    line numbers follow from the read order; otherwise a window over each
+    file's lines numbers them.
+    """
+    raw = (spark.read.schema(csv_line_schema()).option("header", False).option("escape", '"')
+           .option("multiLine", multi_line).csv(path))
+    return bind_csv_lines(csv_lines(raw), multi_line)
+
+
 def conform_feed(feed: DataFrame, check_lengths: bool = True) -> DataFrame:
     """Fit feed rows to the 18-column source layout: absent columns NULL, declared order.
 
