@@ -22,3 +22,26 @@ def test_kpi_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(df)
     assert "ReadSchema: struct<orderId:string,revenueUsd:decimal(15,4),country:string>" in plan
     assert "Python" not in plan
+
+
+def test_hot_order_id_is_not_gathered_in_one_task(spark):
+    from pyspark.sql import functions as F
+
+    from solelake.operators import quality
+    from tests.conftest import feed_rows
+
+    # Made-up feed: one placeholder id on 90% of the rows.
+    rows = [{"order_id": "ORD-000000000000" if i % 10 else f"O{i}", "src_row": i} for i in range(2000)]
+    feed = feed_rows(spark, rows).repartition(8)
+    saved = {k: spark.conf.get(k) for k in ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        marked = quality.mark_duplicates(feed)
+        sizes = [r["n"] for r in marked.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+        assert sum(sizes) == 2000
+        assert max(sizes) < 0.3 * 2000
+        assert marked.where(~F.col("is_duplicate")).count() == 201
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
