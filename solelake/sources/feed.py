@@ -45,22 +45,37 @@ def feed_cells(raw: DataFrame, columns: list[str] | None = None, fill_absent: bo
     return raw.select(*cols)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has task slots.
+# Least input per task when spreading a scan: a tiny input stays in few tasks.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of a file or folder, from the file system's content summary."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def spread_small_scan(df: DataFrame, stored_bytes: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than it could usefully use.
 
     A feed stored as a few large row groups scans as a few tasks, leaving the
-    per-row parsing before the first shuffle to them alone. Large inputs have
-    far more splits than slots and are left as they are. Rows carry their scan
-    identity already, so where a row lands does not change any result.
+    per-row parsing before the first shuffle to them alone. The target is the
+    session's task slots, but at most one task per ``SPREAD_BYTES_PER_TASK`` of
+    stored input, so a tiny input on a large cluster stays in few tasks.
+    Large inputs have far more splits than that and are left as they are.
+    Rows carry their scan identity already, so where a row lands does not
+    change any result.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    return df.repartition(slots) if parts < slots else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes is not None:
+        target = min(target, max(1, stored_bytes // SPREAD_BYTES_PER_TASK))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_feed(spark: SparkSession, path: str, fill_absent: bool = False) -> DataFrame:
     """Feed rows stored as Parquet, cells as received with missing tokens NULL."""
-    raw = spread_small_scan(_with_scan_identity(spark.read.parquet(path)))
+    raw = spread_small_scan(_with_scan_identity(spark.read.parquet(path)), input_bytes(spark, path))
     return feed_cells(raw, fill_absent=fill_absent)
 
 

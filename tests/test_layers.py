@@ -67,3 +67,5 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark):
     assert spread_small_scan(one).rdd.getNumPartitions() == slots
     many = spark.range(100).repartition(slots + 3)
     assert spread_small_scan(many) is many
+    assert spread_small_scan(one, stored_bytes=3 << 20).rdd.getNumPartitions() == min(slots, 3)
+    assert spread_small_scan(one, stored_bytes=1000) is one
