@@ -109,7 +109,7 @@ def kpi_partials(clean: DataFrame) -> DataFrame:
     )
 
 
-def _mean(total: Column, n: Column, sum_type: T.DecimalType) -> Column:
+def mean_of_sums(total: Column, n: Column, sum_type: T.DecimalType) -> Column:
     # Same operand types as Spark's avg over the cleaned column, so the quotient rounds identically.
     return F.when(n > 0, total.cast(sum_type) / n.cast(T.DecimalType(20, 0)))
 
@@ -119,10 +119,10 @@ def gold_tables_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
     revenue = round_half_up(F.sum("revenue"), REVENUE_TOTAL, "total_revenue_usd").alias("total_revenue_usd")
     units = F.sum("units").alias("total_units_sold")
     orders = F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders")
-    rating6 = round_half_up(_mean(F.sum("rating_sum"), F.sum("rating_n"), T.DecimalType(13, 2)),
+    rating6 = round_half_up(mean_of_sums(F.sum("rating_sum"), F.sum("rating_n"), T.DecimalType(13, 2)),
                             T.DecimalType(7, 6), "avg_customer_rating")
     rating = round_half_up(rating6, RATING, "avg_customer_rating").alias("avg_customer_rating")
-    units4 = round_half_up(_mean(F.sum("units"), F.sum("units_n"), T.DecimalType(20, 0)), T.DecimalType(14, 4),
+    units4 = round_half_up(mean_of_sums(F.sum("units"), F.sum("units_n"), T.DecimalType(20, 0)), T.DecimalType(14, 4),
                            "avg_units_per_order")
     avg_units = round_half_up(units4, AVG_UNITS, "avg_units_per_order").alias("avg_units_per_order")
     out = {
