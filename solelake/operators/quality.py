@@ -164,6 +164,22 @@ def tag_rejections(feed: DataFrame, rules: list[Rule] | None = None, dedup_key:
     return out.select(*keep, "rejection_reason")
 
 
+def split_rejected(tagged: DataFrame, run_ts=None) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) from tagged rows: the rows without a reason, and the rows with one.
+
+    The split tests the reason column for NULL, so no row falls between the
+    two sides even where a rule's predicate is NULL. With ``run_ts`` the
+    rejected side carries it as ``rejected_at``.
+    """
+    r = F.col("rejection_reason")
+    valid = tagged.where(r.isNull()).drop("rejection_reason")
+    rejected = tagged.where(r.isNotNull())
+    if run_ts is not None:
+        ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
+        rejected = rejected.withColumn("rejected_at", ts)
+    return valid, rejected
+
+
 def union_rejected(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL of rejected rows produced by rules run separately, aligned by column name."""
     out = frames[0]

@@ -158,3 +158,13 @@ def test_over_long_text_fails_instead_of_being_cut(spark):
         transform_valid(quality.accepted_rows(feed_rows(spark, rows)), RUN_TS).collect()
     ok = [{"order_id": "X1", "brand": "b" * 255, "units_sold": "1", "base_price_usd": "1"}]
     assert transform_valid(quality.accepted_rows(feed_rows(spark, ok)), RUN_TS).count() == 1
+
+
+def test_split_rejected_partitions_the_input(spark):
+    tagged = quality.validate_feed(edge_feed(spark))
+    valid, rejected = quality.split_rejected(tagged, RUN_TS)
+    assert valid.count() + rejected.count() == len(EDGE)
+    assert "rejection_reason" not in valid.columns
+    assert {r.rejected_at for r in rejected.select("rejected_at").collect()} == {RUN_TS.replace(tzinfo=None)}
+    separate = quality.union_rejected([rejected.where(F.col("rejection_reason") == reason) for reason in quality.REASONS])
+    assert separate.count() == rejected.count()
