@@ -334,3 +334,9 @@ LATE_ARRIVALS = f"""SELECT CAST(year(landed_at AT TIME ZONE 'UTC') AS INTEGER) A
 FROM (SELECT landed_at, CAST(date_diff('day', {_parsed_date('order_date')}, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days
       FROM ({FEED_CELLS}))
 GROUP BY 1, 2"""
+
+# Column names of the older export with their camelCase forms.
+CAMEL_CASE_NAMES = """SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS source_name,
+  string_split(column_name, '_')[1] || array_to_string(list_transform(string_split(column_name, '_')[2:],
+    lambda p: upper(left(p, 1)) || lower(substr(p, 2))), '') AS camel_name
+FROM information_schema.columns WHERE table_name = 'legacy_feed'"""

@@ -42,6 +42,7 @@ CASES = {
     "require_columns": (jobs.require_columns, sql.REQUIRED_COLUMNS),
     "require_numeric": (jobs.require_numeric, sql.NUMERIC_COLUMNS_CHECK),
     "check_range": (jobs.check_range, sql.DISCOUNT_RANGE),
+    "rename_camel_case": (jobs.rename_camel_case, sql.CAMEL_CASE_NAMES),
     "price_columns": (jobs.price_columns, sql.PRICES),
     "calendar_columns": (jobs.calendar_columns, sql.CALENDAR),
     "parse_date_strict": (jobs.parse_date_strict, sql.ISO_DATES),
