@@ -97,3 +97,14 @@ def test_files_with_different_headers_in_one_folder(spark, tmp_path):
         assert (rows[oid].brand, rows[oid].units_sold, rows[oid].base_price_usd) == ("Asics", "3", "20")
     assert rows["B1"].discount_percent == "5" and rows["B2"].discount_percent is None
     assert sorted(r.src_row for r in rows.values()) == [1, 1, 2]
+
+
+def test_lines_wider_than_the_cell_limit_fail(spark, tmp_path):
+    import pytest
+
+    from solelake.sources.feed import MAX_CSV_COLUMNS
+
+    wide = ",".join(f"c{i}" for i in range(MAX_CSV_COLUMNS + 3))
+    _write(tmp_path / "wide.csv", wide, [",".join("x" for _ in range(MAX_CSV_COLUMNS + 3))])
+    with pytest.raises(Exception, match="wider than"):
+        read_feed_csv(spark, str(tmp_path)).collect()
