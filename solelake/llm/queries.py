@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from solelake.llm import exact_dedup, mixing, packed_ids, packing
+from solelake.llm import (
+    exact_dedup, importance, mixing, near_dedup, packed_ids, packing, token_rollup, toxicity, vector_search,
+)
 from solelake.llm.encoding import tokenizer_file
 from solelake.llm.storage import shared_path
 
 SMOOTHING = 0.7
+KEPT_SHARE = 0.8
+TARGET_DOCUMENTS = 20_000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +41,37 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces, each with its place in a 4096-token sequence."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely its text is toxic, from a model fitted to labelled documents."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit(toxicity.labelled_texts(docs, _table(spark, tables_dir, "labels")))
+    return toxicity.score(docs.select("doc_id", toxicity.held_out().alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its group of near-duplicates and how many documents that has."""
+    return near_dedup.near_copies(_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four fifths of all documents that look most like those labelled as good."""
+    good = (_table(spark, tables_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS))
+    return importance.resample(_table(spark, tables_dir, "documents"), good, KEPT_SHARE)
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, through a new rollup's first batch."""
+    counts = token_rollup.token_counts(_table(spark, tables_dir, "documents"), tokenizer_file(), "word_bpe_49k")
+    rollup = token_rollup.TokenRollup(spark, shared_path(spark, "token-totals"))
+    rollup.commit(0, token_rollup.inserts(counts))
+    return rollup.totals()
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
