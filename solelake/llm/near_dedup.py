@@ -8,9 +8,8 @@ whole band of samples are candidates, and only pairs whose exact weighted
 Jaccard similarity reaches the threshold are linked. Groups are the connected
 components of these links.
 
-In a band's bucket all texts are compared with one leader, not with each other.
-Texts that differ from it are compared with the bucket's next leader, and so
-on, until a whole round finds no further link.
+In a band's bucket texts are compared with one leader, not with each other, and
+then with up to seven more leaders as long as these are in other groups.
 """
 
 from __future__ import annotations
@@ -167,17 +166,24 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
-    """The (a, b) of ``pairs`` whose texts' weighted Jaccard similarity is at least ``similarity``."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(pairs: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
+    """``pairs`` (a, b) with ``near``: whether the weighted Jaccard similarity is at least ``similarity``."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 near = weighted_jaccard(batch.column("text_a"), batch.column("text_b"), weights) >= similarity
-                yield batch.select(["a", "b"]).filter(pa.array(near))
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near)],
+                                                 ["a", "b", "near"])
 
     return (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary, near boolean"))
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the group so far of the text ``key`` as ``name``; a text without links is its own group."""
+    groups = groups.select(F.col("node").alias(key), F.col("component").alias(name))
+    return rows.join(groups, key, "left").withColumn(name, F.coalesce(name, key))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -198,33 +204,27 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     rows = written(docs.select(F.col("doc_id").cast("long"), text_key().alias("key"), "text")
                    .mapInArrow(sample, "doc_id long, key binary, bands array<long>"), "samples")
     different = rows.where("bands IS NOT NULL").groupBy("key").agg(F.any_value("bands").alias("bands"))
-    members = written(different.select("key", F.explode("bands").alias("bucket")), "members")
+    members = written(different.select("key", F.posexplode("bands").alias("band", "bucket")), "members")
     several = written(members.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     members = written(members.join(several, "bucket"), "members")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
     leaders = written(members.withColumn("rank", rank).where(F.col("rank") <= LEADERS)
                       .select("bucket", "rank", F.col("key").alias("leader")), "leaders")
-    needed = members.select("key").distinct()
-    texts = written(docs.select(text_key().alias("key"), "text").join(needed, "key")
+    texts = written(docs.select(text_key().alias("key"), "text").join(members.select("key").distinct(), "key")
                     .groupBy("key").agg(F.any_value("text").alias("text")), "texts")
 
-    links = tested = None
-    for k in range(1, LEADERS + 1):
-        open_ = members.join(leaders.where(F.col("rank") == k).drop("rank"), "bucket").where("key > leader")
-        pairs = open_.select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        found = written(_similar_pairs(pairs, texts, weights, similarity), "found")
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        if found.isEmpty():
-            break
-        linked = links.select(F.col("a").alias("key"), F.col("b").alias("leader"), F.lit(True).alias("linked"))
-        members = written(open_.join(linked, ["key", "leader"], "left").where("linked IS NULL")
-                          .select("bucket", "key"), "members")
-
-    groups = written(components(links).withColumnRenamed("node", "key"), "groups")
+    # First only half the bands and one leader each; it links most texts of a group.
+    first = (members.where(F.col("band") < BANDS // 2).join(leaders.where("rank = 1"), "bucket")
+             .where("key > leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct())
+    tested = written(_compared(first, texts, weights, similarity), "compared")
+    groups = written(components(tested.where("near")), "groups")
+    # Then all bands and leaders, for texts that aren't in the leader's group yet.
+    second = (_with_group(members, groups, "key", "own").join(_with_group(leaders, groups, "leader", "other"), "bucket")
+              .where("key > leader AND own != other")
+              .select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
+              .join(tested, ["a", "b"], "left_anti"))
+    more = written(_compared(second, texts, weights, similarity).where("near"), "compared")
+    groups = written(components(tested.where("near").union(more)).withColumnRenamed("node", "key"), "groups")
     placed = rows.select("doc_id", "key").join(groups, "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     sizes = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solelake.llm import (
-    exact_dedup, importance, mixing, near_dedup, packed_ids, packing, token_rollup, toxicity, vector_search,
+    exact_dedup, importance, language_model, mixing, near_dedup, packed_ids, packing, token_rollup, toxicity,
+    vector_search,
 )
 from solelake.llm.encoding import tokenizer_file
 from solelake.llm.storage import shared_path
@@ -75,3 +76,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its probability under word frequencies and under the hidden Markov model."""
+    return language_model.score_all(_table(spark, tables_dir, "documents"))
