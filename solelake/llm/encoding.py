@@ -32,7 +32,7 @@ class TextEncoder:
     MARK = "|"
     WORDS_PER_TEXT = 200
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

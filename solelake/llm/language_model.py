@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solelake.llm.storage import written
-from solelake.llm.words import dictionary_of, split_words
+from solelake.llm.words import dictionary_of, slices, split_words
 
 END = ""  # no word is empty, so it stands for the end of a text
 STATES = 8
@@ -37,7 +37,7 @@ CLASSES = 1024
 STRETCH = 1000
 START_TEXTS = 2000
 START_STEPS = 20
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 18
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -66,7 +66,7 @@ def word_classes(words: np.ndarray) -> np.ndarray:
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, class, n) over every text of ``docs``, ``END`` included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, codes, _ = words_with_ends(batch.column("text"))
             n = np.bincount(codes, minlength=len(words))
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(word_classes(words), pa.int64()),
@@ -219,7 +219,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> HiddenMar
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, codes, bounds = words_with_ends(batch.column("text"))
             own = shared.value.look_up(words)[1][codes]
             lists = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(own, pa.int32()))
@@ -240,7 +240,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> HiddenMar
 
         def counts(batches: Iterator[pa.RecordBatch], given=given) -> Iterator[pa.RecordBatch]:
             total = np.zeros((shared.value.size + STATES + 1, STATES))
-            for batch in batches:
+            for batch in slices(batches):
                 words, codes, bounds = words_with_ends(batch.column("text"))
                 own, lengths = shared.value.look_up(words)[1][codes], _stretches(np.diff(bounds))
                 for a, b, c, d in _chunks(lengths):
@@ -278,7 +278,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Hid
         with np.errstate(divide="ignore"):
             class_log = np.where(known.class_tokens > 0, np.log(known.class_tokens), 0)
             frequent = np.log(known.counts - known.discount)
-        for batch in batches:
+        for batch in slices(batches):
             words, codes, bounds = words_with_ends(batch.column("text"))
             place, symbol, kind = known.look_up(words)
             in_class = symbol >= known.n_symbols

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solelake.llm.encoding import encoder
+from solelake.llm.words import slices
 
 BLOCK_IDS = 1 << 17
 GROUP = 64  # ids that fill a whole number of 64-bit words at any width
@@ -71,7 +72,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_path)
         bits, shard, first, block = id_bits(own.size), TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in slices(batches):
             ids, bounds = own.encode(batch.column("text"))
             at = 0
             while at < batch.num_rows:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from solelake.llm.encoding import encoder
 from solelake.llm.storage import written
+from solelake.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 100_000
@@ -34,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             ids, bounds = own.encode(batch.column("text"))
             lengths = np.diff(bounds)
             many = -(-lengths // capacity)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solelake.llm.encoding import encoder
+from solelake.llm.words import slices
 
 KEYS = ["source", "lang", "tokenizer_version"]
 BATCH = "source string, lang string, tokenizer_version string, documents long, tokens long"
@@ -26,7 +27,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, version: str) -> DataFram
     """(doc_id, source, lang, tokenizer_version, n_tokens) of every row of ``docs``; a null text has no tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             _, bounds = own.encode(batch.column("text"), end_id=None)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.diff(bounds), pa.int64())],
                                              ["doc_id", "source", "lang", "n_tokens"])

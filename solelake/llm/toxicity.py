@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solelake.llm.storage import written
-from solelake.llm.words import dictionary_of, split_words
+from solelake.llm.words import dictionary_of, slices, split_words
 
 IDENTITY_GROUPS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
@@ -96,7 +96,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED
 def telling_features(texts: DataFrame, limit: int) -> list[str]:
     """The features whose frequencies in toxic and other texts differ most (log-likelihood ratio)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             toxic = batch.column("toxic").to_numpy()
             distinct, doc, code = distinct_words(batch.column("text"))
             names, found = {}, []
@@ -150,7 +150,7 @@ def fit(texts: DataFrame, *, groups: tuple[tuple[str, ...], ...] = IDENTITY_GROU
     columns = {f: i for i, f in enumerate(names)}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             text = batch.column("text")
             rows, other = swapped(text, groups)
             lists = []
@@ -194,7 +194,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     own = [c for c in docs.columns if c != "score"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "_text"):
             scores = pa.array(model.scores(batch.column(batch.num_columns - 1)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
 

@@ -6,7 +6,7 @@ breaks, form feed). Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,22 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACE, LETTER, MARK = 0, 1, 2
 CHUNK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of about ``size`` bytes of text, so that a task's memory doesn't follow its batches.
+
+    No row is divided: a longer text makes a slice of its own.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(at, to - at)
+            at = to
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
