@@ -32,7 +32,7 @@ class TextEncoder:
     MARK = "|"
     WORDS_PER_TEXT = 200
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -67,8 +67,8 @@ class TextEncoder:
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
         words, bounds = split_words(texts)
         distinct, codes = dictionary_of(words)
-        if len(self.known) > self.max_words:
-            self.known.clear()
+        if len(self.known) > self.max_words:  # keep what these texts use, which has the frequent words
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         known = self.known
         new = [w for w in distinct if w not in known]
         if new:

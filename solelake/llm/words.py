@@ -33,6 +33,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
