@@ -35,9 +35,9 @@ SYMBOL_WORDS = 16_384
 KNOWN_WORDS = 200_000
 CLASSES = 1024
 STRETCH = 1000
-START_TEXTS = 2000
+START_TEXTS = 500
 START_STEPS = 20
-CHUNK_WORDS = 1 << 18
+CHUNK_WORDS = 1 << 17
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -228,12 +228,13 @@ def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> HiddenMar
     shares = vocabulary.start()
     model = HiddenMarkov.guess(shares)
     sample = docs.select("text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(START_TEXTS)
-    found = [np.array(r.symbols) for r in sample.mapInArrow(symbols, "symbols array<int>").collect()]
-    if not found:
+    found = sample.mapInArrow(symbols, "symbols array<int>").toArrow().column("symbols").combine_chunks()
+    if not len(found):
         return model
-    lengths, flat = _stretches(np.array([len(s) for s in found])), np.concatenate(found)
+    flat, lengths = found.flatten().to_numpy(), _stretches(pc.list_value_length(found).to_numpy())
     for _ in range(START_STEPS):
-        model = HiddenMarkov.from_counts(*expected_counts(model, flat, lengths), shares)
+        parts = [expected_counts(model, flat[c:d], lengths[a:b]) for a, b, c, d in _chunks(lengths)]
+        model = HiddenMarkov.from_counts(*(sum(p) for p in zip(*parts, strict=True)), shares)
 
     for _ in range(passes):
         given = docs.sparkSession.sparkContext.broadcast(model)
