@@ -91,7 +91,13 @@ class Vocabulary:
 
     @staticmethod
     def learn(counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+        level = F.floor(F.log2("n") * 64)  # so the frequent words are found without sorting them all
+        levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
+        within = levels["level"][levels["count"].cumsum() <= KNOWN_WORDS]
+        least = int(within.min()) if len(within) else 1 << 20
+        top = counts.where((level >= least) | (F.col("word") == END)).toPandas().sort_values(
+            ["n", "word"], ascending=[False, True])
+        top = top.iloc[(top["word"] != END).argsort(kind="stable")]
         n = top["n"].to_numpy(np.int64)
         n_symbols = min(len(top), SYMBOL_WORDS)
         classes = counts.groupBy("class").agg(
