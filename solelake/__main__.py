@@ -47,7 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     run_ts = dt.datetime.now(dt.timezone.utc)
     if args.command == "refresh":
         feed = read_feed(spark, args.feed) if args.feed else read_feed_csv(spark, args.csv)
-        run_full_refresh(feed, wh, run_ts).show(truncate=False)
+        report = run_full_refresh(feed, wh, run_ts)
+        report.show(truncate=False)
+        # Without rejected rows nothing is appended to them; every other table must have been written.
+        return int(not report.where("NOT written AND table_name != 'rejected'").isEmpty())
     elif args.command == "gold":
         try:
             build_gold(read_table(spark, wh.clean, CLEAN_SCHEMA), wh.gold).show(truncate=False)

@@ -61,8 +61,7 @@ def to_decimal(col: Column | str, dtype: T.DecimalType, name: str | None = None,
 def to_whole_number(col: Column | str, name: str | None = None) -> Column:
     """Read the text as an int, rounding half away from zero ('2.5' gives 3)."""
     c = _col(col)
-    wide = to_decimal(c, T.DecimalType(38, 18), name, on_overflow="fail")
-    rounded = F.round(wide, 0)
+    rounded = to_decimal(c, T.DecimalType(38, 0), name, on_overflow="fail")
     label = name or "value"
     return F.when(
         rounded.isNotNull() & rounded.try_cast(T.IntegerType()).isNull(),

@@ -19,6 +19,11 @@ from solelake.schemas import AVG_UNITS, GOLD_KEYS, GOLD_SCHEMAS, GOLD_TABLES, RA
 from solelake.functions.numbers import round_half_up
 
 
+# Ratings are summed as decimal(22, 2): enough for 10^19 orders.
+WIDE_RATING = T.DecimalType(12, 2)
+RATING_SUM = T.DecimalType(22, 2)
+
+
 def _revenue() -> Column:
     return round_half_up(F.sum("revenueUsd"), REVENUE_TOTAL, "total_revenue_usd").alias("total_revenue_usd")
 
@@ -32,8 +37,9 @@ def _orders() -> Column:
 
 
 def _avg_rating() -> Column:
-    # avg of decimal(3,2) is an exact quotient rounded to decimal(7,6); round again to 2 places.
-    six = F.avg("customerRating")
+    # The average is rounded to 6 places, then to 2; its sum is wide enough for any number of orders.
+    total = F.sum(F.col("customerRating").cast(WIDE_RATING))
+    six = round_half_up(mean_of_sums(total, F.count("customerRating"), RATING_SUM), T.DecimalType(7, 6))
     return round_half_up(six, RATING, "avg_customer_rating").alias("avg_customer_rating")
 
 
@@ -104,13 +110,12 @@ def kpi_partials(clean: DataFrame) -> DataFrame:
         F.sum(F.col("unitsSold").cast("bigint")).alias("units"),
         F.count("unitsSold").alias("units_n"),
         F.count("orderId").alias("orders"),
-        F.sum("customerRating").alias("rating_sum"),
+        F.sum(F.col("customerRating").cast(WIDE_RATING)).alias("rating_sum"),
         F.count("customerRating").alias("rating_n"),
     )
 
 
 def mean_of_sums(total: Column, n: Column, sum_type: T.DecimalType) -> Column:
-    # Same operand types as Spark's avg over the cleaned column, so the quotient rounds identically.
     return F.when(n > 0, total.cast(sum_type) / n.cast(T.DecimalType(20, 0)))
 
 
@@ -119,7 +124,7 @@ def gold_tables_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
     revenue = round_half_up(F.sum("revenue"), REVENUE_TOTAL, "total_revenue_usd").alias("total_revenue_usd")
     units = F.sum("units").alias("total_units_sold")
     orders = F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders")
-    rating6 = round_half_up(mean_of_sums(F.sum("rating_sum"), F.sum("rating_n"), T.DecimalType(13, 2)),
+    rating6 = round_half_up(mean_of_sums(F.sum("rating_sum"), F.sum("rating_n"), RATING_SUM),
                             T.DecimalType(7, 6), "avg_customer_rating")
     rating = round_half_up(rating6, RATING, "avg_customer_rating").alias("avg_customer_rating")
     units4 = round_half_up(mean_of_sums(F.sum("units"), F.sum("units_n"), T.DecimalType(20, 0)), T.DecimalType(14, 4),

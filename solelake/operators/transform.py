@@ -42,6 +42,10 @@ def fill_defaults(df: DataFrame, columns: tuple[str, ...] = ("discount_percent",
 WIDE_PERCENT = T.DecimalType(12, 2)
 
 
+# A sent final price as it feeds revenue: exact to 16 places, and within Spark's 38 digits when multiplied by units.
+SENT_PRICE = T.DecimalType(27, 16)
+
+
 def price_terms(df: DataFrame, discount_type: T.DecimalType = PERCENT) -> dict[str, Column]:
     """Exact inputs of the price arithmetic: p (4 places), d (2 places, 0 if absent), u (int)."""
     terms: dict[str, Column] = {}
@@ -73,9 +77,10 @@ def price_columns(df: DataFrame, discount_type: T.DecimalType = PERCENT) -> dict
         exact_final = (t["p"] * (F.lit(1) - t["d"] * pct)).cast(T.DecimalType(27, 8))
         out["discount_amount"] = round_half_up(t["p"] * t["d"] * pct, MONEY, "discount_amount")
     elif _has(df, "final_price_usd"):
-        exact_final = to_decimal("final_price_usd", T.DecimalType(27, 9), "final_price_usd", on_overflow="null")
+        exact_final = to_decimal("final_price_usd", SENT_PRICE, "final_price_usd")
+        out["final_price_usd"] = to_decimal("final_price_usd", MONEY, "final_price_usd")
     if exact_final is not None:
-        out["final_price_usd"] = round_half_up(exact_final, MONEY, "final_price_usd")
+        out.setdefault("final_price_usd", round_half_up(exact_final, MONEY, "final_price_usd"))
         if "u" in t:
             out["revenue_usd"] = round_half_up(exact_final * t["u"], MONEY, "revenue_usd")
     return out
@@ -115,8 +120,8 @@ def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
     staged = typed_inputs(valid)
     numbers = {c: F.when(F.col(f"_num_{c}"), F.col(c).try_cast(t)) for c, t in
                [("size", SIZE), ("base_price_usd", MONEY), ("discount_percent", PERCENT),
-                ("units_sold", T.DecimalType(38, 18)), ("customer_rating", RATING),
-                ("final_price_usd", T.DecimalType(27, 9))] if c in staged.columns}
+                ("units_sold", T.DecimalType(10, 0)), ("customer_rating", RATING),
+                ("final_price_usd", SENT_PRICE)] if c in staged.columns}
     staged = staged.withColumns({f"_v_{c}": v for c, v in numbers.items()})
 
     def checked(c: str, dtype: T.DataType) -> Column:
@@ -131,9 +136,7 @@ def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
     if "discount_percent" in numbers:
         terms["d"] = F.coalesce(checked("discount_percent", PERCENT), F.lit(0).cast(PERCENT))
     if "units_sold" in numbers:
-        wide = checked("units_sold", T.DecimalType(38, 18))
-        terms["u"] = F.coalesce(round_half_up(F.round(wide, 0), T.DecimalType(10, 0), "units_sold"),
-                                F.lit(0).cast(T.DecimalType(10, 0)))
+        terms["u"] = F.coalesce(checked("units_sold", T.DecimalType(10, 0)), F.lit(0).cast(T.DecimalType(10, 0)))
     if "size" in numbers:
         terms["size"] = checked("size", SIZE)
     if "customer_rating" in numbers:
@@ -148,9 +151,10 @@ def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
         exact_final = (p * (F.lit(1) - d * pct)).cast(T.DecimalType(27, 8))
         prices["discount_amount"] = round_half_up(p * d * pct, MONEY, "discount_amount")
     elif "final_price_usd" in numbers:
-        exact_final = F.col("_v_final_price_usd")
+        exact_final = checked("final_price_usd", SENT_PRICE)
+        prices["final_price_usd"] = to_decimal("final_price_usd", MONEY, "final_price_usd")
     if exact_final is not None:
-        prices["final_price_usd"] = round_half_up(exact_final, MONEY, "final_price_usd")
+        prices.setdefault("final_price_usd", round_half_up(exact_final, MONEY, "final_price_usd"))
         if u is not None:
             prices["revenue_usd"] = round_half_up(exact_final * u, MONEY, "revenue_usd")
     date = F.col("_date") if "_date" in staged.columns else F.lit(None).cast("date")

@@ -8,8 +8,11 @@ segment is either complete or ignored:
   base and what was appended after it. A failed or partial write leaves the
   previous content whole, and a rerun with the same input gives the same rows.
 - ``append`` writes an *append* segment, so earlier rows are never rewritten.
-  A caller-chosen segment name (a streaming batch id) makes a retried write
-  replace its own output instead of adding it twice.
+  A caller-chosen segment name (a stream and its batch) lets a retried write
+  find its own output instead of adding it twice.
+
+Segments of both kinds are ordered by the time they were written, so a new
+base supersedes everything appended before it.
 
 Older segments stay on storage for readers still using them; retention is
 left to a separate housekeeping job. The file system is reached through the
@@ -37,13 +40,12 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def _new_segment_name(kind: str, name: str | None = None) -> str:
-    if name is None:
-        name = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-    return f"{name}{_SEP}{kind}"
+    written = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    return _SEP.join([written, *([name] if name else []), kind])
 
 
-def committed_segments(spark: SparkSession, table_path: str) -> list[str]:
-    """Committed segment directories that make up the table's current content, oldest first."""
+def _committed_names(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of all committed segments, superseded ones too, oldest first."""
     fs, root = _jvm_fs(spark, table_path)
     if not fs.exists(root):
         return []
@@ -57,7 +59,12 @@ def committed_segments(spark: SparkSession, table_path: str) -> list[str]:
         success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         if fs.exists(success):
             names.append(name)
-    names.sort()
+    return sorted(names)
+
+
+def committed_segments(spark: SparkSession, table_path: str) -> list[str]:
+    """Committed segment directories that make up the table's current content, oldest first."""
+    names = _committed_names(spark, table_path)
     last_base = max((i for i, n in enumerate(names) if n.endswith(_SEP + BASE)), default=0)
     return [f"{table_path.rstrip('/')}/{n}" for n in names[last_base:]]
 
@@ -133,9 +140,13 @@ def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None
     return stage(df, table_path, BASE, segment, partition_by).publish()
 
 
+def is_segment(path: str, segment: str, kind: str = APPEND) -> bool:
+    """Whether a segment's path is that of the caller-named ``segment``."""
+    return path.endswith(f"{_SEP}{segment}{_SEP}{kind}")
+
+
 def segment_exists(spark: SparkSession, table_path: str, segment: str, kind: str = APPEND) -> bool:
-    fs, p = _jvm_fs(spark, f"{table_path.rstrip('/')}/{segment}{_SEP}{kind}")
-    return bool(fs.exists(p))
+    return any(is_segment(s, segment, kind) for s in _committed_names(spark, table_path))
 
 
 def append_table(df: DataFrame, table_path: str, segment: str | None = None,
