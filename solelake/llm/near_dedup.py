@@ -8,8 +8,10 @@ whole band of samples are candidates, and only pairs whose exact weighted
 Jaccard similarity reaches the threshold are linked. Groups are the connected
 components of these links.
 
-In a band's bucket texts are compared with one leader, not with each other, and
-then with up to seven more leaders as long as these are in other groups.
+In a band's bucket texts are compared with a few leaders, not with each other.
+Texts that are in one group by then need no more comparisons. As long as a
+bucket's other texts lie in several groups, they get new leaders, so that no
+two texts of different groups share a bucket without having been compared.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 20, 5  # misses a pair of similarity 0.8 once in about 3,000 times
 COMMON_SHARE = 1000  # words in fewer than one document of so many all weigh the same
-LEADERS = 8
+LEADERS = 8  # of a bucket in the first round; each further round takes four times as many
 
 SLOT_BITS = 18
 POOL_BITS = 14
@@ -186,6 +188,41 @@ def _with_group(rows: DataFrame, groups: DataFrame, key: str, name: str) -> Data
     return rows.join(groups, key, "left").withColumn(name, F.coalesce(name, key))
 
 
+def _leaders(members: DataFrame, many: int) -> DataFrame:
+    """(bucket, leader): the ``many`` smallest keys of each bucket."""
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
+    return members.withColumn("rank", rank).where(F.col("rank") <= many).select("bucket", F.col("key").alias("leader"))
+
+
+def linked_groups(members: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
+    """(node, component) of the texts that are near another one of their bucket.
+
+    ``members`` (key, band, bucket) says who shares a bucket, ``texts`` has (key, text).
+    """
+    # First only half the bands and one leader each; it links most texts of a group.
+    half = members.where(F.col("band") < BANDS // 2)
+    first = (half.join(_leaders(half, 1), "bucket").where("key > leader")
+             .select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct())
+    tested = written(_compared(first, texts, weights, similarity), "compared")
+    groups = written(components(tested.where("near")), "groups")
+    # Then all bands, and as many leaders as it takes, for texts that aren't in the leader's group yet.
+    waiting, many = members.select("bucket", "key"), LEADERS
+    while not waiting.isEmpty():
+        leaders = written(_leaders(waiting, many), "leaders")
+        pairs = (_with_group(waiting, groups, "key", "own")
+                 .join(_with_group(leaders, groups, "leader", "other"), "bucket")
+                 .where("key > leader AND own != other")
+                 .select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
+                 .join(tested, ["a", "b"], "left_anti"))
+        tested = tested.union(written(_compared(pairs, texts, weights, similarity), "compared"))
+        groups = written(components(tested.where("near")), "groups")
+        last = leaders.groupBy("bucket").agg(F.max("leader").alias("last"))
+        rest = _with_group(waiting.join(last, "bucket").where("key > last").drop("last"), groups, "key", "own")
+        mixed = rest.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high")
+        waiting, many = written(rest.join(mixed, "bucket").select("bucket", "key"), "waiting"), 4 * many
+    return groups
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, text_key, group_id, group_size) for every row of ``docs`` (doc_id, text).
 
@@ -207,24 +244,10 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = written(different.select("key", F.posexplode("bands").alias("band", "bucket")), "members")
     several = written(members.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     members = written(members.join(several, "bucket"), "members")
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
-    leaders = written(members.withColumn("rank", rank).where(F.col("rank") <= LEADERS)
-                      .select("bucket", "rank", F.col("key").alias("leader")), "leaders")
     texts = written(docs.select(text_key().alias("key"), "text").join(members.select("key").distinct(), "key")
                     .groupBy("key").agg(F.any_value("text").alias("text")), "texts")
 
-    # First only half the bands and one leader each; it links most texts of a group.
-    first = (members.where(F.col("band") < BANDS // 2).join(leaders.where("rank = 1"), "bucket")
-             .where("key > leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct())
-    tested = written(_compared(first, texts, weights, similarity), "compared")
-    groups = written(components(tested.where("near")), "groups")
-    # Then all bands and leaders, for texts that aren't in the leader's group yet.
-    second = (_with_group(members, groups, "key", "own").join(_with_group(leaders, groups, "leader", "other"), "bucket")
-              .where("key > leader AND own != other")
-              .select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-              .join(tested, ["a", "b"], "left_anti"))
-    more = written(_compared(second, texts, weights, similarity).where("near"), "compared")
-    groups = written(components(tested.where("near").union(more)).withColumnRenamed("node", "key"), "groups")
+    groups = linked_groups(members, texts, weights, similarity).withColumnRenamed("node", "key")
     placed = rows.select("doc_id", "key").join(groups, "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     sizes = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -102,3 +102,19 @@ def test_near_copies_match_all_pairs(spark, documents, odd_rows):
     left = near_dedup.drop_near_copies(docs)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.where("doc_id >= 1000").collect()} <= {1000 + 10 * b + c for b in range(12) for c in range(5)}
+
+
+def test_one_bucket_with_more_groups_than_leaders(spark, documents):
+    dice = random.Random(3)
+    rows = []
+    for group in range(60):
+        text = dice.choices([f"w{i}" for i in range(5000)], k=200)
+        rows += [(3 * group + copy, " ".join([*text[:-1], f"end{copy}"])) for copy in range(3)]
+    docs = documents(rows)
+    texts = docs.select(near_dedup.text_key().alias("key"), "text", "doc_id").cache()
+    members = texts.selectExpr("key", "0 AS band", "1L AS bucket")
+    found = near_dedup.linked_groups(members, texts, near_dedup.WordWeights.learn(docs), near_dedup.SIMILARITY)
+    groups = collections.defaultdict(set)
+    for r in found.join(texts, found.node == texts.key).collect():
+        groups[bytes(r.component)].add(r.doc_id)
+    assert sorted(map(sorted, groups.values())) == [[3 * g, 3 * g + 1, 3 * g + 2] for g in range(60)]
