@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from solelake.llm.components import components
 from solelake.llm.storage import written
-from solelake.llm.words import hashed_words, mix
+from solelake.llm.words import hashed_words, mix, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,6 +34,7 @@ BANDS, BAND_SAMPLES = 20, 5  # misses a pair of similarity 0.8 once in about 3,0
 COMMON_SHARE = 1000  # words in fewer than one document of so many all weigh the same
 LEADERS = 8  # of a bucket in the first round; each further round takes four times as many
 
+COMPARED_BYTES = 1 << 20  # of text on each side of the pairs compared at once
 SLOT_BITS = 18
 POOL_BITS = 14
 LEVEL = 0.25  # logarithm of the ratio between neighbouring weights when sampling
@@ -171,7 +172,7 @@ def text_key(text: str = "text") -> Column:
 def _compared(pairs: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
     """``pairs`` (a, b) with ``near``: whether the weighted Jaccard similarity is at least ``similarity``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(slices(batches, "text_a", COMPARED_BYTES), "text_b", COMPARED_BYTES):
             if batch.num_rows:
                 near = weighted_jaccard(batch.column("text_a"), batch.column("text_b"), weights) >= similarity
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near)],
@@ -214,8 +215,10 @@ def linked_groups(members: DataFrame, texts: DataFrame, weights: WordWeights, si
                  .where("key > leader AND own != other")
                  .select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
-        tested = tested.union(written(_compared(pairs, texts, weights, similarity), "compared"))
-        groups = written(components(tested.where("near")), "groups")
+        compared = written(_compared(pairs, texts, weights, similarity), "compared")
+        tested = tested.union(compared)
+        if not compared.where("near").isEmpty():
+            groups = written(components(tested.where("near")), "groups")
         last = leaders.groupBy("bucket").agg(F.max("leader").alias("last"))
         rest = _with_group(waiting.join(last, "bucket").where("key > last").drop("last"), groups, "key", "own")
         mixed = rest.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high")
