@@ -22,6 +22,10 @@ _SPACE = "[ \\t\\n\\f\\r]"
 NUMBER_PATTERN = rf"^{_SPACE}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_SPACE}*\z"
 # A literal whose mantissa has a non-zero digit and which starts with '-'.
 NEGATIVE_PATTERN = rf"^{_SPACE}*-[0.]*[1-9]"
+# A literal whose mantissa has a non-zero digit.
+NONZERO_PATTERN = rf"^{_SPACE}*[+-]?[0.]*[1-9]"
+# A positive literal whose digits are a one and, somewhere after it, another non-zero digit after only zeros.
+PAST_POWER_OF_TEN_PATTERN = rf"^{_SPACE}*[+]?[0.]*1[0.]*[1-9]"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solelake.functions.numbers import is_finite_number, is_negative_number
+from solelake.functions.numbers import (
+    NONZERO_PATTERN, PAST_POWER_OF_TEN_PATTERN, is_finite_number, is_negative_number,
+)
 from solelake.schemas import FILE_ORDER
 
 DUPLICATE = "duplicate order_id"
@@ -57,10 +59,12 @@ class Rule:
 
 def _discount_out_of_range() -> Column:
     d = F.col("discount_percent")
-    # Up to 30 decimals are compared exactly; a number too large for that
-    # scale is far above 100, and the sign is read from the text itself.
+    # The cast rounds to 30 decimals, and gives NULL for what is too large for it or a zero with
+    # a large exponent. Values that round to 100, and the sign, are told apart by their digits.
     wide = d.try_cast(T.DecimalType(38, 30))
-    return is_finite_number(d) & (is_negative_number(d) | wide.isNull() | (wide > F.lit(100)))
+    above = F.when(wide.isNull(), d.rlike(NONZERO_PATTERN)).otherwise(
+        (wide > F.lit(100)) | ((wide == F.lit(100)) & d.rlike(PAST_POWER_OF_TEN_PATTERN)))
+    return is_finite_number(d) & F.coalesce(is_negative_number(d) | above, F.lit(False))
 
 
 # Rules after deduplication, in order. Missing means NULL after token mapping.

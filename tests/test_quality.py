@@ -168,3 +168,12 @@ def test_split_rejected_partitions_the_input(spark):
     assert {r.rejected_at for r in rejected.select("rejected_at").collect()} == {RUN_TS.replace(tzinfo=None)}
     separate = quality.union_rejected([rejected.where(F.col("rejection_reason") == reason) for reason in quality.REASONS])
     assert separate.count() == rejected.count()
+
+
+def test_discount_range_is_exact_at_its_edges(spark):
+    inside = ["0", "-0", "100", "1e2", "100." + "0" * 40, "99." + "9" * 40, "0e50", "0.1e3", "1e-40"]
+    outside = ["100." + "0" * 30 + "1", "+1.00" + "0" * 40 + "1e2", "1e50", "-1e-40", "100.01"]
+    rows = spark.createDataFrame([(d,) for d in inside + outside], "discount_percent string")
+    fails = quality.FEED_RULES[-1].fails()
+    got = {r.discount_percent: r.fails for r in rows.select("discount_percent", fails.alias("fails")).collect()}
+    assert got == {d: False for d in inside} | {d: True for d in outside}
