@@ -1,8 +1,9 @@
 """Near-duplicates by improved consistent weighted sampling over TF-IDF word shingles.
 
-A text is the weighted set of its five-word shingles. A shingle's weight is how
-often it occurs times the mean inverse document frequency of its words, so
-passages of common words count less. Samples agree for two texts with a
+A text is the weighted set of its five-word shingles. A shingle's weight is one
+plus the logarithm of how often it occurs, times the mean inverse document
+frequency of its words: neither a line that a text repeats a hundred times nor
+passages of common words outweigh the rest. Samples agree for two texts with a
 probability equal to their weighted Jaccard similarity; texts that agree in a
 whole band of samples are candidates, and only pairs whose exact weighted
 Jaccard similarity reaches the threshold are linked. Groups are the connected
@@ -100,7 +101,7 @@ class WordWeights:
             new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
             times = np.diff(np.append(new, len(key)))
             key = key[new]
-            yield (first, key << np.uint64(20), weight[order[new]] * times,
+            yield (first, key << np.uint64(20), weight[order[new]] * (1 + np.log(times)),
                    np.searchsorted(key >> np.uint64(44), np.arange(len(n) + 1, dtype=np.uint64)))
 
 
