@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solelake.llm.components import components
+from solelake.llm.components import tied_to_smallest, with_smallest
 from solelake.llm.storage import written
 from solelake.llm.words import hashed_words, mix, slices
 
@@ -206,7 +206,7 @@ def linked_groups(members: DataFrame, texts: DataFrame, weights: WordWeights, si
     first = (half.join(_leaders(half, 1), "bucket").where("key > leader")
              .select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct())
     tested = written(_compared(first, texts, weights, similarity), "compared")
-    groups = written(components(tested.where("near")), "groups")
+    groups = tied_to_smallest(tested.where("near"))
     # Then all bands, and as many leaders as it takes, for texts that aren't in the leader's group yet.
     waiting, many = members.select("bucket", "key"), LEADERS
     while not waiting.isEmpty():
@@ -219,12 +219,13 @@ def linked_groups(members: DataFrame, texts: DataFrame, weights: WordWeights, si
         compared = written(_compared(pairs, texts, weights, similarity), "compared")
         tested = tested.union(compared)
         if not compared.where("near").isEmpty():
-            groups = written(components(tested.where("near")), "groups")
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = tied_to_smallest(known.union(compared.where("near").select("a", "b")))
         last = leaders.groupBy("bucket").agg(F.max("leader").alias("last"))
         rest = _with_group(waiting.join(last, "bucket").where("key > last").drop("last"), groups, "key", "own")
         mixed = rest.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high")
         waiting, many = written(rest.join(mixed, "bucket").select("bucket", "key"), "waiting"), 4 * many
-    return groups
+    return with_smallest(groups)
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
