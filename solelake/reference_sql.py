@@ -40,10 +40,10 @@ _DISCOUNT_OUT = (f"({_num('discount_percent')} AND (regexp_matches(discount_perc
                  "OR TRY_CAST(discount_percent AS DECIMAL(38,30)) > 100))")
 
 
-def _validated(cells: str, with_discount: bool) -> str:
+def _validated(cells: str, with_discount: bool, order: str = "landed_at, src_file, src_row") -> str:
     discount = (f"WHEN {_DISCOUNT_OUT} THEN 'invalid discount_percent (outside 0-100)' " if with_discount else "")
     return f"""SELECT *, CASE
-  WHEN row_number() OVER (PARTITION BY order_id ORDER BY landed_at, src_file, src_row) > 1 THEN 'duplicate order_id'
+  WHEN row_number() OVER (PARTITION BY order_id ORDER BY {order}) > 1 THEN 'duplicate order_id'
   WHEN order_id IS NULL THEN 'missing order_id'
   WHEN brand IS NULL THEN 'missing brand'
   WHEN units_sold IS NULL THEN 'missing units_sold'
