@@ -8,7 +8,8 @@ the discount leaves. So the model covers any text, and its probabilities over
 all seen words and the unseen ones of each class add up to one.
 
 Baum-Welch counts are gathered from all training texts, task by task, and added
-up by Spark; a bounded sample only gives the starting values. Scoring runs the
+up by Spark, pass after pass until the likelihood hardly rises; a bounded sample
+only gives the starting values. Scoring runs the
 scaled forward recursion over every whole text. The frequencies of rare words
 are too many to send to every task, so these words meet them in a join.
 """
@@ -37,6 +38,7 @@ CLASSES = 1024
 STRETCH = 1000
 START_TEXTS = 500
 START_STEPS = 20
+LEAST_GAIN = 0.002  # natural logarithm of the likelihood, per word
 CHUNK_WORDS = 1 << 17
 
 
@@ -179,24 +181,35 @@ def log_likelihoods(model: HiddenMarkov, symbols: np.ndarray, lengths: np.ndarra
 def expected_counts(model: HiddenMarkov, symbols: np.ndarray,
                     lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch counts (first states, steps, emissions) of sequences, none of length 0."""
+    return counts_and_likelihood(model, symbols, lengths)[:3]
+
+
+def counts_and_likelihood(model: HiddenMarkov, symbols: np.ndarray,
+                          lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """``expected_counts``, and the natural logarithm of all sequences' probability."""
     _, place, bounds = _by_step(lengths)
     by_step = np.empty(len(symbols), np.int64)
     by_step[place] = symbols
     emit = model.emit[by_step]
-    ahead, scale = np.empty_like(emit), np.empty(len(symbols))
+    ahead, scale, ones = np.empty_like(emit), np.empty(len(symbols)), np.ones(STATES)
     spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+    last = 0
     for k, (a, b) in enumerate(spans):
-        state = (ahead[spans[k - 1][0]:spans[k - 1][0] + b - a] @ model.step if k else model.first) * emit[a:b]
-        scale[a:b] = state.sum(1)
-        ahead[a:b] = state / scale[a:b, None]
-    back, steps = np.ones_like(emit), np.zeros((STATES, STATES))
-    for (a, b), (c, d) in zip(spans[-2::-1], spans[:0:-1], strict=True):
-        later = emit[c:d] * back[c:d] / scale[c:d, None]
-        back[a:a + d - c] = later @ model.step.T
-        steps += ahead[a:a + d - c].T @ later
+        state = (ahead[last:last + b - a] @ model.step if k else model.first) * emit[a:b]
+        total = scale[a:b] = state @ ones
+        np.divide(state, total[:, None], out=ahead[a:b])
+        last = a
+    back, later, turned = np.ones_like(emit), emit, np.ascontiguousarray(model.step.T)
+    later /= scale[:, None]
+    for (a, _), (c, d) in zip(spans[-2::-1], spans[:0:-1], strict=True):
+        later[c:d] *= back[c:d]
+        np.matmul(later[c:d], turned, out=back[a:a + d - c])
+    widths = np.diff(bounds)
+    before = np.arange(bounds[1], len(symbols)) - np.repeat(widths[:-1], widths[1:])
+    steps = ahead[before].T @ later[bounds[1]:]
     ahead *= back
     emissions = np.stack([np.bincount(by_step, ahead[:, s], len(model.emit)) for s in range(STATES)], 1)
-    return ahead[:spans[0][1]].sum(0), steps * model.step, emissions
+    return ahead[:bounds[1]].sum(0), steps * model.step, emissions, float(np.log(scale).sum())
 
 
 def _stretches(lengths: np.ndarray) -> np.ndarray:
@@ -207,63 +220,75 @@ def _stretches(lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def _chunks(lengths: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(first and last sequence, first and last symbol) of runs of about ``CHUNK_WORDS`` symbols."""
+def _chunks(lengths: np.ndarray, words: int = CHUNK_WORDS) -> Iterator[tuple[int, int, int, int]]:
+    """(first and last sequence, first and last symbol) of runs of about ``words`` symbols."""
     ends = np.concatenate([[0], np.cumsum(lengths)])
     at = 0
     while at < len(lengths):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK_WORDS, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + words, "right")) - 1)
         yield at, to, int(ends[at]), int(ends[to])
         at = to
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> HiddenMarkov:
-    """Fit to every text of ``docs`` (doc_id, text) in ``passes`` passes, from a start that a sample gives.
+def train(docs: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
+    """Fit to every text of ``docs`` (doc_id, text), from a start that a sample gives.
 
-    Long texts are learned from in stretches of ``STRETCH`` words.
+    Passes over all texts go on until one raises the likelihood by less than
+    ``LEAST_GAIN`` a word. Long texts are learned from in stretches of ``STRETCH`` words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
 
-    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, codes, bounds = words_with_ends(batch.column("text"))
-            own = shared.value.look_up(words)[1][codes]
-            lists = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(own, pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists.cast(pa.list_(pa.int32()))], ["symbols"])
+            own = shared.value.look_up(words)[1].astype(np.uint16)[codes]
+            ends = np.concatenate([[0], np.cumsum(_stretches(np.diff(bounds)))]) * own.itemsize
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+                pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(own)])], ["symbols"])
+
+    def decode(stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return (np.frombuffer(b"".join(stretches.to_pylist()), np.uint16).astype(np.int64),
+                pc.binary_length(stretches).to_numpy(zero_copy_only=False).astype(np.int64) // 2)
 
     shares = vocabulary.start()
     model = HiddenMarkov.guess(shares)
     sample = docs.select("text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(START_TEXTS)
-    found = sample.mapInArrow(symbols, "symbols array<int>").toArrow().column("symbols").combine_chunks()
+    found = sample.mapInArrow(encode, "symbols binary").toArrow().column("symbols").combine_chunks()
     if not len(found):
         return model
-    flat, lengths = found.flatten().to_numpy(), _stretches(pc.list_value_length(found).to_numpy())
+    flat, lengths = decode(found)
     for _ in range(START_STEPS):
         parts = [expected_counts(model, flat[c:d], lengths[a:b]) for a, b, c, d in _chunks(lengths)]
         model = HiddenMarkov.from_counts(*(sum(p) for p in zip(*parts, strict=True)), shares)
 
-    for _ in range(passes):
-        given = docs.sparkSession.sparkContext.broadcast(model)
+    stretches = written(docs.select("text").mapInArrow(encode, "symbols binary"), "symbols")
+    columns = [f"s{s}" for s in range(STATES)]
+    reached = -np.inf
+    while True:
+        given = spark.sparkContext.broadcast(model)
 
         def counts(batches: Iterator[pa.RecordBatch], given=given) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((shared.value.size + STATES + 1, STATES))
-            for batch in slices(batches):
-                words, codes, bounds = words_with_ends(batch.column("text"))
-                own, lengths = shared.value.look_up(words)[1][codes], _stretches(np.diff(bounds))
-                for a, b, c, d in _chunks(lengths):
-                    first, step, emit = expected_counts(given.value, own[c:d], lengths[a:b])
-                    total += np.concatenate([emit, step, first[None]])
+            total = np.zeros((shared.value.size + STATES + 2, STATES))  # the last row holds the likelihood
+            for batch in slices(batches, "symbols"):
+                own, lengths = decode(batch.column("symbols"))
+                for a, b, c, d in _chunks(lengths, 2 * CHUNK_WORDS):
+                    first, step, emit, likelihood = counts_and_likelihood(given.value, own[c:d], lengths[a:b])
+                    total[:-1] += np.concatenate([emit, step, first[None]])
+                    total[-1, 0] += likelihood
             row = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(row), *(pa.array(total[row, s]) for s in range(STATES))],
-                                             ["row", *(f"s{s}" for s in range(STATES))])
+                                             ["row", *columns])
 
-        columns = [f"s{s}" for s in range(STATES)]
-        sums = (docs.select("text").mapInArrow(counts, "row long, " + ", ".join(f"{c} double" for c in columns))
+        sums = (stretches.mapInArrow(counts, "row long, " + ", ".join(f"{c} double" for c in columns))
                 .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-        total = np.zeros((vocabulary.size + STATES + 1, STATES))
+        total = np.zeros((vocabulary.size + STATES + 2, STATES))
         total[sums["row"]] = sums[columns]
-        model = HiddenMarkov.from_counts(total[-1], total[-1 - STATES:-1], total[:-1 - STATES], shares)
-    return model
+        model = HiddenMarkov.from_counts(total[-2], total[-2 - STATES:-2], total[:-2 - STATES], shares)
+        given.unpersist()
+        before, reached = reached, total[-1, 0] / vocabulary.tokens
+        if reached - before < LEAST_GAIN:
+            return model
 
 
 SCORED = ("row_id long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, hidden double, "
