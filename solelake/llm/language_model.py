@@ -9,9 +9,9 @@ all seen words and the unseen ones of each class add up to one.
 
 Baum-Welch counts are gathered from all training texts, task by task, and added
 up by Spark, pass after pass until the likelihood hardly rises; a bounded sample
-only gives the starting values. Scoring runs the
-scaled forward recursion over every whole text. The frequencies of rare words
-are too many to send to every task, so these words meet them in a join.
+only gives the starting values. Scoring runs the scaled forward recursion over
+every whole text. The frequencies of rare words are too many to send to every
+task, so these words meet them in a join.
 """
 
 from __future__ import annotations
@@ -261,6 +261,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
     for _ in range(START_STEPS):
         parts = [expected_counts(model, flat[c:d], lengths[a:b]) for a, b, c, d in _chunks(lengths)]
         model = HiddenMarkov.from_counts(*(sum(p) for p in zip(*parts, strict=True)), shares)
+    # Words that the sample lacks are now equally likely in every state, and would stay so: no pass could part them.
+    lacking = np.bincount(flat, minlength=len(shares)) == 0
+    model.emit[lacking] = HiddenMarkov.guess(shares).emit[lacking]
+    model.emit /= model.emit.sum(0)
 
     stretches = written(docs.select("text").mapInArrow(encode, "symbols binary"), "symbols")
     columns = [f"s{s}" for s in range(STATES)]

@@ -58,6 +58,16 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, document
     assert sum(r.score for r in out) > sum(r.base_score for r in out) * 0.95
 
 
+def test_language_model_learns_languages_that_the_starting_sample_lacks(spark, documents):
+    ids = spark.range(1400).select("id", language_model.held_out("id").alias("o")).orderBy(F.xxhash64("id")).collect()
+    sampled = {r.id for r in [r for r in ids if not r.o][:language_model.START_TEXTS]}
+    dice = random.Random(8)
+    tongues = [[f"{c}{i}" for i in range(200)] for c in "wxyz"]  # four made-up languages, the last two never sampled
+    rows = [(r.id, " ".join(dice.choices(tongues[r.id % 2 + 2 * (r.id not in sampled)], k=80))) for r in ids]
+    out = [r for r in language_model.score_all(documents(rows)).collect() if r.held_out]
+    assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > -2.4  # one language's words alone give about -2.3
+
+
 def test_toxicity_on_held_out_texts_and_neutral_mentions(spark, documents):
     dice = random.Random(5)
     words = [f"word{i}" for i in range(300)]
