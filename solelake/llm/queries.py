@@ -10,7 +10,7 @@ from solelake.llm import (
     vector_search,
 )
 from solelake.llm.encoding import tokenizer_file
-from solelake.llm.storage import shared_path
+from solelake.llm.storage import shared_path, written
 
 SMOOTHING = 0.7
 KEPT_SHARE = 0.8
@@ -65,10 +65,25 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, through a new rollup's first batch."""
-    counts = token_rollup.token_counts(_table(spark, tables_dir, "documents"), tokenizer_file(), "word_bpe_49k")
+    """Documents and tokens by source, language and tokenizer version, from a rollup that follows all changes.
+
+    Two thirds of the documents come first, half of these as drafts that hold
+    the first half of the text. The drafts are then revised, in a batch that is
+    committed twice; the others of the first batch are deleted, and
+    inserted again together with the rest.
+    """
+    docs, version = _table(spark, tables_dir, "documents"), "word_bpe_49k"
+    third = F.pmod(F.xxhash64("doc_id"), F.lit(3))
+    halves = docs.where(third == 1).withColumn("text", F.left("text", F.floor(F.length("text") / 2).cast("int")))
+    drafts = written(token_rollup.token_counts(halves, tokenizer_file(), version), "draft-counts")
+    counts = written(token_rollup.token_counts(docs, tokenizer_file(), version), "token-counts")
+    first, revised, last = (counts.where(third == k) for k in range(3))
     rollup = token_rollup.TokenRollup(spark, shared_path(spark, "token-totals"))
-    rollup.commit(0, token_rollup.inserts(counts))
+    rollup.commit(0, token_rollup.inserts(first.unionByName(drafts)))
+    for _ in range(2):
+        rollup.commit(1, token_rollup.revisions(drafts, revised))
+    rollup.commit(2, token_rollup.deletes(first))
+    rollup.commit(3, token_rollup.inserts(first.unionByName(last)))
     return rollup.totals()
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from solelake.llm import packed_ids, packing, token_rollup
+from solelake.llm import packed_ids, packing, queries, token_rollup
 from solelake.llm.encoding import tokenizer_file
 from solelake.llm.storage import shared_path
 
@@ -79,3 +79,21 @@ def test_totals_follow_signed_changes_and_ignore_repeated_commits(spark, documen
     assert {(r.source, r.documents, r.tokens) for r in rollup.totals().collect()} == {("a", 1, 4), (None, 1, 0)}
     rollup.commit(2, token_rollup.inserts(old.limit(0)))
     assert {(r.source, r.documents, r.tokens) for r in rollup.totals().collect()} == {("a", 1, 2), (None, 1, 0)}
+
+
+def test_token_totals_follow_drafts_deletes_and_a_repeated_batch(spark, documents, odd_rows, ids_of, tmp_path, monkeypatch):
+    documents(odd_rows).write.parquet(str(tmp_path / "documents.parquet"))
+    commit, seen = token_rollup.TokenRollup.commit, []
+
+    def noted(self, batch_id, changes):
+        commit(self, batch_id, changes)
+        seen.append((batch_id, sum(r.documents for r in self.totals().collect()), changes.where("documents < 0").count()))
+
+    monkeypatch.setattr(token_rollup.TokenRollup, "commit", noted)
+    found = queries.token_totals(spark, str(tmp_path)).collect()
+    assert [(r.source, r.documents, r.tokens) for r in found] == [
+        ("a", len(odd_rows), sum(len(ids_of(t)) - 1 for _, t in odd_rows))]
+    assert [batch for batch, _, _ in seen] == [0, 1, 1, 2, 3]
+    held, taken = [n for _, n, _ in seen], [n for _, _, n in seen]
+    assert held[0] == held[1] == held[2] > held[3] == taken[1] and held[4] == len(odd_rows)
+    assert taken[3] == held[0] - held[3] > 0
