@@ -79,23 +79,31 @@ def read_feed(spark: SparkSession, path: str, fill_absent: bool = False) -> Data
     return feed_cells(raw, fill_absent=fill_absent)
 
 
-# Cells read per CSV line before binding by header; wider lines fail the read.
-MAX_CSV_COLUMNS = 64
-
-
-def csv_line_schema():
+def csv_width(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> int:
+    """Cells in the widest header of the CSV files, counting commas inside quoted names too."""
+    # Lines of other than two cells don't fit this schema, so the reader hands out their text.
+    lines = (spark.read.schema("_c0 string, _c1 string, _line string").option("columnNameOfCorruptRecord", "_line")
+             .option("header", False).option("escape", '"').option("multiLine", multi_line).csv(path))
+    width = F.coalesce(F.regexp_count("_line", F.lit(",")) + 1, F.when(F.col("_c0").isNull(), 1).otherwise(2))
+    headers = (lines.where("_metadata.file_block_start = 0")
+               .select(F.col("_metadata.file_path").alias("file"), width.alias("width"),
+                       F.monotonically_increasing_id().alias("seq"))
+               .groupBy("file").agg(F.min_by("width", "seq").alias("width")))
+    return headers.agg(F.max("width")).first()[0] or 1
+
+
+def csv_line_schema(width: int):
     """Untyped positional cells, plus one sentinel cell that must stay empty."""
     from pyspark.sql import types as T
 
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_COLUMNS + 1)])
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
 
 
-def csv_lines(raw: DataFrame) -> DataFrame:
+def csv_lines(raw: DataFrame, width: int) -> DataFrame:
     """Positional CSV cells as one array with the file, its modification time and split start."""
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)])
-    overflow = F.col(f"_c{MAX_CSV_COLUMNS}")
-    checked = F.when(overflow.isNotNull(), F.raise_error(
-        F.concat(F.lit(f"CSV line wider than {MAX_CSV_COLUMNS} cells in "), F.col("_metadata.file_path")))
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    checked = F.when(F.col(f"_c{width}").isNotNull(), F.raise_error(
+        F.concat(F.lit(f"CSV line wider than {width} cells in "), F.col("_metadata.file_path")))
     ).otherwise(cells)
     return raw.select(checked.alias("_cells"), F.col("_metadata.file_path").alias("src_file"),
                       F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -134,13 +142,14 @@ def bind_csv_lines(lines: DataFrame, multi_line: bool = True) -> DataFrame:
     return feed_cells(out)
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """Delivered CSV files, each bound by its own header, with doubled-quote escapes.
 
     Files in one folder may order their columns differently or lack some (an
     older export): every file's first line is its header, and each wanted
     column takes the cell at that name's position in it (NULL when absent).
-    Cells are read untyped; missing-value tokens become NULL afterwards.
+    Cells are read untyped; missing-value tokens become NULL afterwards. A line
+    with more cells than the widest header fails the read.
 
     ``src_file`` is the file path, ``landed_at`` its modification time and
     ``src_row`` the data line number within the file. With ``multi_line``
@@ -148,9 +157,10 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     line numbers follow from the read order; otherwise a window over each
     file's lines numbers them.
     """
-    raw = (spark.read.schema(csv_line_schema()).option("header", False).option("escape", '"')
+    width = csv_width(spark, path, multi_line)
+    raw = (spark.read.schema(csv_line_schema(width)).option("header", False).option("escape", '"')
            .option("multiLine", multi_line).csv(path))
-    return bind_csv_lines(csv_lines(raw), multi_line)
+    return bind_csv_lines(csv_lines(raw, width), multi_line)
 
 
 def conform_feed(feed: DataFrame, check_lengths: bool = True) -> DataFrame:

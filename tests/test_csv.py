@@ -11,6 +11,7 @@ from solelake.plans.refresh import run_full_refresh
 from solelake.plans.warehouse import Warehouse
 from solelake.schemas import SOURCE_COLUMNS
 from solelake.sources.feed import read_feed_csv
+from solelake.streaming.arrivals import batch_rows, feed_stream, run_stream
 
 HEADER = ",".join(SOURCE_COLUMNS)
 
@@ -99,12 +100,18 @@ def test_files_with_different_headers_in_one_folder(spark, tmp_path):
     assert sorted(r.src_row for r in rows.values()) == [1, 1, 2]
 
 
-def test_lines_wider_than_the_cell_limit_fail(spark, tmp_path):
+def test_headers_of_any_width_are_read_and_wider_lines_fail(spark, tmp_path):
     import pytest
 
-    from solelake.sources.feed import MAX_CSV_COLUMNS
-
-    wide = ",".join(f"c{i}" for i in range(MAX_CSV_COLUMNS + 3))
-    _write(tmp_path / "wide.csv", wide, [",".join("x" for _ in range(MAX_CSV_COLUMNS + 3))])
+    more = [f"c{i}" for i in range(100)]
+    _write(tmp_path / "narrow.csv", HEADER, [_line(order_id="N1", brand="Puma")])
+    _write(tmp_path / "wide[1].csv", ",".join(['"two\nlines"', *more, HEADER]), ["," * 101 + _line(order_id="W1", brand="Asics")])
+    rows = {r.order_id: r.brand for r in read_feed_csv(spark, str(tmp_path)).collect()}
+    assert rows == {"N1": "Puma", "W1": "Asics"}
+    stream = feed_stream(spark, str(tmp_path), source_format="csv")
+    found = []
+    run_stream(stream, lambda batch, _: found.extend(batch_rows(batch).collect()), str(tmp_path / "_checkpoint"))
+    assert {r.order_id: r.brand for r in found} == rows
+    _write(tmp_path / "broken.csv", HEADER, ["x," * 130 + "x"])
     with pytest.raises(Exception, match="wider than"):
         read_feed_csv(spark, str(tmp_path)).collect()
