@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solelake.llm import (
-    exact_dedup, importance, language_model, mixing, near_dedup, packed_ids, packing, token_rollup, toxicity,
+    exact_dedup, importance, language_model, manifest, mixing, near_dedup, packed_ids, packing, token_rollup, toxicity,
     vector_search,
 )
 from solelake.llm.encoding import tokenizer_file
@@ -96,3 +96,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its probability under word frequencies and under the hidden Markov model."""
     return language_model.score_all(_table(spark, tables_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its proof in the corpus manifest, and whether its row as delivered passes.
+
+    Delivery is simulated: a seventh of all documents arrive with a character count that is one too high.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", manifest.row_hash("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                         F.when(changed, manifest.row_hash("doc_id", "source", "lang", F.col("n_chars") + 1, "text"))
+                         .alias("changed_leaf"))
+    proven = manifest.with_proofs(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda pair: F.concat(pair["left"], pair["right"])), "")
+    arrived = F.coalesce("row.changed_leaf", "row.leaf")
+    return proven.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         manifest.folded(arrived, F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
