@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solelake.llm import (
-    exact_dedup, importance, language_model, manifest, mixing, near_dedup, packed_ids, packing, token_rollup, toxicity,
-    vector_search,
+    byte_bpe, exact_dedup, importance, language_model, manifest, mixing, near_dedup,
+    packed_ids, packing, prefix_trie, token_rollup, toxicity, vector_search,
 )
 from solelake.llm.encoding import tokenizer_file
 from solelake.llm.storage import shared_path, written
@@ -114,3 +114,22 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proven.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          manifest.folded(arrived, F.col("proof")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every different beginning of the conversations, as the nodes of a trie.
+
+    Conversations are rebuilt as edited ones look: up to three first turns are those of the first of each twenty.
+    """
+    conv_id = F.col("conv_id")
+    return prefix_trie.prefix_trie(_table(spark, tables_dir, "conversations"), source=conv_id - conv_id % 20,
+                                   head=F.crc32(conv_id.cast("string")) % 4, longest_head=3)
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: digests of its byte-level BPE tokens, and of the text that these decode to."""
+    ranks = byte_bpe.ranks_file()
+    tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                         F.sha2("bytes", 256).alias("decoded_sha256"))
