@@ -7,7 +7,7 @@ day names are the full English ones, independent of the JVM locale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
@@ -48,3 +48,8 @@ def calendar_names(date_col: Column | str) -> dict[str, Column]:
         "month": F.date_format(d, "MMMM"),
         "day_of_week": F.date_format(d, "EEEE"),
     }
+
+
+def utc_wall_time(df: DataFrame, column: str) -> Column:
+    """The timestamp shifted so that calendar functions read its UTC fields in any session time zone."""
+    return F.to_utc_timestamp(F.col(column), df.sparkSession.conf.get("spark.sql.session.timeZone"))

@@ -23,13 +23,14 @@ from solelake.operators.transform import (WIDE_PERCENT, calendar_columns as cale
                                           fill_defaults as fill, price_columns as prices, transform_valid as clean_of)
 from solelake.plans.bronze import build_bronze as bronze_job
 from solelake.plans.gold import GoldKeyError, build_gold as gold_job
-from solelake.plans.refresh import layer_row_counts as row_counts_of
+from solelake.plans import recovery
+from solelake.plans.refresh import layer_row_counts as row_counts_of, read_raw
 from solelake.plans.silver import build_silver as silver_job
 from solelake.plans.warehouse import Warehouse
-from solelake.schemas import CLEAN_SCHEMA, NUMERIC_SOURCE_COLUMNS, RAW_SCHEMA, WIDE
+from solelake.schemas import CLEAN_SCHEMA, NUMERIC_SOURCE_COLUMNS, RAW_SCHEMA, REJECTED_SCHEMA, WIDE
 from solelake.session import new_run_root
 from solelake.sources.feed import conform_feed, drop_row_identity, read_feed as feed_reader
-from solelake.sources.layers import read_table, write_partitioned_by
+from solelake.sources.layers import read_table, replace_table, write_partitioned_by
 
 # Audit time stamped by jobs that take a run time, unless one is given.
 DEFAULT_RUN_TS = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -327,6 +328,48 @@ def layer_row_counts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     return row_counts_of(order_feed(spark, tables_dir), wh, run_ts)
 
 
+# Changes to a cleaned layer that has rows ----------------------------------------
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
+    """A fresh warehouse with the folder's cleaned layer and dead letters."""
+    wh = Warehouse(new_run_root(spark, job))
+    replace_table(read_layer(spark, tables_dir), wh.clean)
+    replace_table(rejected_rows(spark, tables_dir).select(*REJECTED_SCHEMA.names), wh.rejected)
+    return wh
+
+
+def reprocess_dead_letters(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Orders that the cleaned layer lacked although a rejected copy is valid, now added to it."""
+    wh = loaded_warehouse(spark, tables_dir, "reprocess")
+    return recovery.reprocess_dead_letters(read_table(spark, wh.rejected, REJECTED_SCHEMA), wh.clean, run_ts)
+
+
+def backfill_older_export(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The cleaned layer after the older export's orders joined it."""
+    return recovery.backfill_older_export(legacy_feed(spark, tables_dir), loaded_warehouse(spark, tables_dir, "backfill"), run_ts)
+
+
+def largest_delivery(feed: DataFrame) -> str | None:
+    """The file with the most rows; of several, the smallest name."""
+    first = feed.groupBy("src_file").count().orderBy(F.desc("count"), "src_file").first()
+    return first and first["src_file"]
+
+
+def withdraw_delivery(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Load the whole feed, then withdraw its largest file; return the orders that changed."""
+    wh = Warehouse(new_run_root(spark, "withdraw"))
+    feed = order_feed(spark, tables_dir)
+    bronze_job(feed, wh.raw, run_ts)
+    silver_job(read_raw(spark, wh.raw), wh.clean, wh.rejected, run_ts)
+    return recovery.withdraw_delivery(spark, wh, largest_delivery(feed), run_ts)
+
+
+def monthly_sales_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order month: sales as known when the month closed, and as known now."""
+    accepted = quality.accepted_rows(order_feed(spark, tables_dir))
+    return kpis.monthly_sales_restated(clean_of(accepted, DEFAULT_RUN_TS, keep=("landed_at",)))
+
+
 # Feed monitoring --------------------------------------------------------------
 
 def sent_price_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:

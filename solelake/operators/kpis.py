@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from solelake.operators.constraints import conform_to_schema
 from solelake.schemas import AVG_UNITS, GOLD_KEYS, GOLD_SCHEMAS, GOLD_TABLES, RATING, REVENUE_TOTAL, GOLD_TEXT_LENGTHS
+from solelake.functions.dates import utc_wall_time
 from solelake.functions.numbers import round_half_up
 
 
@@ -82,6 +83,28 @@ def gold_overall_metrics(clean: DataFrame) -> DataFrame:
     return _finish(out, "gold_overall_metrics")
 
 
+def monthly_sales_restated(clean: DataFrame) -> DataFrame:
+    """Per (year, month) of the order date: orders and revenue when the month closed, and now.
+
+    ``clean`` also has ``landed_at``, when each order's row arrived. A month
+    closes at 00:00 UTC on the first day of the next one. As later files never
+    change which copy of an order counts, both states come from one pass.
+    Undated rows form (NULL, NULL), which never closes.
+    """
+    next_month = F.add_months(F.trunc("orderDate", "month"), 1)
+    in_time = F.to_date(utc_wall_time(clean, "landed_at")) < next_month
+    dated = F.col("year").isNotNull()
+
+    def revenue(value: Column, name: str) -> Column:
+        return round_half_up(F.coalesce(F.sum(value), F.lit(0).cast(REVENUE_TOTAL)), REVENUE_TOTAL, name)
+
+    sums = clean.groupBy("year", "month").agg(
+        F.count_if(in_time).alias("closed"), revenue(F.when(in_time, F.col("revenueUsd")), "revenue_at_close").alias("closed_revenue"),
+        F.count(F.lit(1)).alias("orders_now"), revenue(F.col("revenueUsd"), "revenue_now").alias("revenue_now"))
+    return sums.select("year", "month", F.when(dated, F.col("closed")).alias("orders_at_close"),
+                       F.when(dated, F.col("closed_revenue")).alias("revenue_at_close"), "orders_now", "revenue_now")
+
+
 GOLD_BUILDERS = {
     "gold_brand_performance": gold_brand_performance,
     "gold_monthly_sales": gold_monthly_sales,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from solelake.functions.dates import calendar_names, parse_day_first
 from solelake.functions.names import camel_case_names
 from solelake.functions.numbers import decimal_literal, is_finite_number, round_half_up, to_decimal, to_whole_number
-from solelake.schemas import CLEAN_SCHEMA, MONEY, PERCENT, RATING, SIZE, WIDE
+from solelake.schemas import CLEAN_SCHEMA, CLEAN_TEXT_LENGTHS, MONEY, PERCENT, RATING, SIZE, WIDE
 from solelake.operators.constraints import conform_to_schema
 
 
@@ -59,33 +59,40 @@ def price_terms(df: DataFrame, discount_type: T.DecimalType = PERCENT) -> dict[s
     return terms
 
 
-def price_columns(df: DataFrame, discount_type: T.DecimalType = PERCENT) -> dict[str, Column]:
+def derived_prices(price: Column | None, discount: Column | None, units: Column | None,
+                   sent_final: Column | None) -> dict[str, Column]:
     """finalPrice, revenue and per-unit discount amount, each rounded once to 4 places.
 
     ``final = p * (1 - d/100)``, ``revenue = final * u`` (from the unrounded
-    final), ``discount_amount = p * d / 100``. Without a discount column the
-    sent final price is kept, read exactly, and feeds revenue.
+    final), ``discount_amount = p * d / 100``. Without a discount the sent
+    final price is kept, read exactly, and feeds revenue.
     """
-    t = price_terms(df, discount_type)
     pct = decimal_literal("0.01")
     out: dict[str, Column] = {}
-    exact_final = None
-    if "p" in t and "d" in t:
-        # p has 4 places and (1 - d/100) 4, so the product is exact at 8 places;
+    if price is not None and discount is not None:
+        # The price has 4 places and (1 - d/100) 4, so the product is exact at 8 places;
         # decimal(27, 8) keeps it exact and leaves room for the units factor
         # within Spark's 38 digits (beyond them Spark would round early).
-        exact_final = (t["p"] * (F.lit(1) - t["d"] * pct)).cast(T.DecimalType(27, 8))
-        out["discount_amount"] = round_half_up(t["p"] * t["d"] * pct, MONEY, "discount_amount")
-    elif _has(df, "final_price_usd"):
-        exact_final = to_decimal("final_price_usd", SENT_PRICE, "final_price_usd")
+        exact_final = (price * (F.lit(1) - discount * pct)).cast(T.DecimalType(27, 8))
+        out["discount_amount"] = round_half_up(price * discount * pct, MONEY, "discount_amount")
+        out["final_price_usd"] = round_half_up(exact_final, MONEY, "final_price_usd")
+    elif sent_final is not None:
+        exact_final = sent_final
         out["final_price_usd"] = to_decimal("final_price_usd", MONEY, "final_price_usd")
-    if exact_final is not None:
-        out.setdefault("final_price_usd", round_half_up(exact_final, MONEY, "final_price_usd"))
-        if "u" in t:
-            out["revenue_usd"] = round_half_up(exact_final * t["u"], MONEY, "revenue_usd")
+    else:
+        return out
+    if units is not None:
+        out["revenue_usd"] = round_half_up(exact_final * units, MONEY, "revenue_usd")
     return out
 
 
+def price_columns(df: DataFrame, discount_type: T.DecimalType = PERCENT) -> dict[str, Column]:
+    """``derived_prices`` of the source columns that ``df`` has."""
+    t = price_terms(df, discount_type)
+    sent = to_decimal("final_price_usd", SENT_PRICE, "final_price_usd") if _has(df, "final_price_usd") else None
+    return derived_prices(t.get("p"), t.get("d"), t.get("u"), sent)
+
+
 def calendar_columns(df: DataFrame, date_col: str = "order_date") -> dict[str, Column]:
     """Parsed order date and its year, month name and day name, NULL when the date is invalid."""
     parsed = parse_day_first(date_col)
@@ -109,12 +116,12 @@ def typed_inputs(valid: DataFrame) -> DataFrame:
     return valid.withColumns(out)
 
 
-def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
+def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed cleaned rows, in the cleaned layer's layout, from accepted feed rows.
 
     Text keeps its cells exactly. Columns absent from the input come out NULL.
     A value that overflows its type, or text longer than its declared length,
-    fails the job.
+    fails the job. The columns in ``keep`` follow unchanged.
     """
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
     staged = typed_inputs(valid)
@@ -143,20 +150,8 @@ def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
         terms["rating"] = checked("customer_rating", RATING)
     staged = staged.withColumns({f"_t_{k}": v for k, v in terms.items()})
 
-    pct = decimal_literal("0.01")
     p, d, u = (F.col(f"_t_{k}") if k in terms else None for k in ("p", "d", "u"))
-    exact_final = None
-    prices: dict[str, Column] = {}
-    if p is not None and d is not None:
-        exact_final = (p * (F.lit(1) - d * pct)).cast(T.DecimalType(27, 8))
-        prices["discount_amount"] = round_half_up(p * d * pct, MONEY, "discount_amount")
-    elif "final_price_usd" in numbers:
-        exact_final = checked("final_price_usd", SENT_PRICE)
-        prices["final_price_usd"] = to_decimal("final_price_usd", MONEY, "final_price_usd")
-    if exact_final is not None:
-        prices.setdefault("final_price_usd", round_half_up(exact_final, MONEY, "final_price_usd"))
-        if u is not None:
-            prices["revenue_usd"] = round_half_up(exact_final * u, MONEY, "revenue_usd")
+    prices = derived_prices(p, d, u, checked("final_price_usd", SENT_PRICE) if "final_price_usd" in numbers else None)
     date = F.col("_date") if "_date" in staged.columns else F.lit(None).cast("date")
     cal = calendar_names(date)
 
@@ -192,5 +187,6 @@ def transform_valid(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
         "validation_timestamp": ts,
     }
     names = camel_case_names(list(derived))
-    out = staged.select(*[c.alias(n) for c, n in zip(derived.values(), names)])
-    return conform_to_schema(out, CLEAN_SCHEMA)
+    out = staged.select(*[c.alias(n) for c, n in zip(derived.values(), names)], *keep)
+    layout = T.StructType(CLEAN_SCHEMA.fields + [out.schema[c] for c in keep])
+    return conform_to_schema(out, layout, CLEAN_TEXT_LENGTHS)

@@ -40,16 +40,20 @@ _DISCOUNT_OUT = (f"({_num('discount_percent')} AND (regexp_matches(discount_perc
                  "OR TRY_CAST(discount_percent AS DECIMAL(38,30)) > 100))")
 
 
-def _validated(cells: str, with_discount: bool, order: str = "landed_at, src_file, src_row") -> str:
+def _rules(with_discount: bool) -> str:
     discount = (f"WHEN {_DISCOUNT_OUT} THEN 'invalid discount_percent (outside 0-100)' " if with_discount else "")
-    return f"""SELECT *, CASE
-  WHEN row_number() OVER (PARTITION BY order_id ORDER BY {order}) > 1 THEN 'duplicate order_id'
-  WHEN order_id IS NULL THEN 'missing order_id'
+    return f"""WHEN order_id IS NULL THEN 'missing order_id'
   WHEN brand IS NULL THEN 'missing brand'
   WHEN units_sold IS NULL THEN 'missing units_sold'
   WHEN NOT {_num('units_sold')} THEN 'non-numeric value in units_sold'
   WHEN NOT {_num('base_price_usd')} THEN 'non-numeric value in base_price_usd'
-  {discount}END AS rejection_reason
+  {discount}"""
+
+
+def _validated(cells: str, with_discount: bool, order: str = "landed_at, src_file, src_row") -> str:
+    return f"""SELECT *, CASE
+  WHEN row_number() OVER (PARTITION BY order_id ORDER BY {order}) > 1 THEN 'duplicate order_id'
+  {_rules(with_discount)}END AS rejection_reason
 FROM ({cells})"""
 
 
@@ -318,9 +322,9 @@ UNION ALL SELECT 'gold_overall_metrics', 1"""
 SENT_PRICE_MISMATCHES = f"""SELECT src_file, count(*) AS accepted,
   count(*) FILTER (WHERE sf IS NULL OR sf IS DISTINCT FROM fp) AS final_price_mismatches,
   count(*) FILTER (WHERE sr IS NULL OR sr IS DISTINCT FROM rv) AS revenue_mismatches,
-  CAST(sum(CASE WHEN sr IS NOT NULL THEN CAST(rv AS DECIMAL(38,4)) - sr END) AS DECIMAL(38,4)) AS revenue_gap_usd
+  CAST(sum(CASE WHEN sr IS NOT NULL THEN CAST(rv AS DECIMAL(38,4)) - CAST(sr AS DECIMAL(38,4)) END) AS DECIMAL(38,4)) AS revenue_gap_usd
 FROM (
-  SELECT src_file, {_dec('final_price_usd', 'DECIMAL(38,4)')} AS sf, {_dec('revenue_usd', 'DECIMAL(38,4)')} AS sr,
+  SELECT src_file, {_dec('final_price_usd', 'DECIMAL(38,18)')} AS sf, {_dec('revenue_usd', 'DECIMAL(38,18)')} AS sr,
     CAST(p * (1 - d * 0.01) AS DECIMAL(15,4)) AS fp, CAST(p * (1 - d * 0.01) * u AS DECIMAL(15,4)) AS rv
   FROM (SELECT *, TRY_CAST(base_price_usd AS DECIMAL(15,4)) AS p,
       coalesce({_dec('discount_percent', 'DECIMAL(12,2)')}, 0) AS d,
@@ -340,3 +344,32 @@ CAMEL_CASE_NAMES = """SELECT CAST(ordinal_position AS INTEGER) AS position, colu
   string_split(column_name, '_')[1] || array_to_string(list_transform(string_split(column_name, '_')[2:],
     lambda p: upper(left(p, 1)) || lower(substr(p, 2))), '') AS camel_name
 FROM information_schema.columns WHERE table_name = 'legacy_feed'"""
+
+# Per order that the cleaned layer lacks: its first valid dead letter, cleaned.
+_LETTER_ORDER = ", ".join(["rejected_at", *[f"{c} NULLS FIRST" for c in SOURCE_COLUMNS]])
+_LETTERS = "SELECT rejected_at, " + ", ".join(
+    f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in SOURCE_COLUMNS) + " FROM rejected_rows"
+DEAD_LETTERS_RECOVERED = _clean(f"""SELECT *, NULL AS rejection_reason FROM (
+  SELECT *, CASE {_rules(True)}END AS reason FROM ({_LETTERS}))
+WHERE reason IS NULL AND order_id NOT IN (SELECT orderId FROM clean_orders)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {_LETTER_ORDER}) = 1""", legacy=False)
+
+CLEAN_WITH_OLDER_EXPORT = f"""{CLEAN_LAYER} UNION ALL
+SELECT {CLEAN_COLUMNS}, validationTimestamp FROM ({TRANSFORMED_LEGACY}) WHERE orderId NOT IN (SELECT orderId FROM clean_orders)"""
+
+_WITHDRAWN = "(SELECT src_file FROM order_feed GROUP BY src_file ORDER BY count(*) DESC, src_file LIMIT 1)"
+_REMAINING = _clean(_validated(f"{FEED_CELLS} WHERE src_file <> {_WITHDRAWN}", True), legacy=False)
+_VALUES_DIFFER = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in CLEAN_COLUMNS.replace("\n", " ").split(", "))
+ORDERS_CHANGED_BY_WITHDRAWAL = f"""SELECT coalesce(b.orderId, a.orderId) AS orderId,
+  CASE WHEN a.orderId IS NULL THEN 'removed' WHEN b.orderId IS NULL THEN 'added' ELSE 'replaced' END AS change,
+  b.revenueUsd AS revenue_before, a.revenueUsd AS revenue_after
+FROM ({TRANSFORMED_FEED}) b FULL JOIN ({_REMAINING}) a ON a.orderId = b.orderId WHERE {_VALUES_DIFFER}"""
+
+MONTHS_RESTATED = f"""SELECT year, month, CASE WHEN year IS NOT NULL THEN count(*) FILTER (WHERE in_time) END AS orders_at_close,
+  CAST(CASE WHEN year IS NOT NULL THEN coalesce(sum(revenueUsd) FILTER (WHERE in_time), 0) END AS DECIMAL(20,4)) AS revenue_at_close,
+  count(*) AS orders_now, CAST(sum(revenueUsd) AS DECIMAL(20,4)) AS revenue_now
+FROM (SELECT c.year, c.month, c.revenueUsd,
+    timezone('UTC', v.landed_at) < date_trunc('month', c.orderDate) + INTERVAL 1 MONTH AS in_time
+  FROM ({TRANSFORMED_FEED}) c JOIN (SELECT order_id, landed_at FROM ({VALIDATED_FEED}) WHERE rejection_reason IS NULL) v
+  ON v.order_id = c.orderId)
+GROUP BY year, month"""

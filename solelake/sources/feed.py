@@ -22,12 +22,6 @@ def _with_scan_identity(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("_rid_index"))
 
 
-def map_missing_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Turn missing-value tokens into NULL in the given (default: all source) columns."""
-    cols = [c for c in (columns or SOURCE_COLUMNS) if c in df.columns]
-    return df.withColumns({c: null_if_missing(c) for c in cols})
-
-
 def feed_cells(raw: DataFrame, columns: list[str] | None = None, fill_absent: bool = False) -> DataFrame:
     """Position columns, then the source columns by name, missing tokens as NULL.
 

@@ -59,6 +59,10 @@ CASES = {
     "rejection_counts": (jobs.rejection_counts, sql.REJECTION_COUNTS),
     "sent_price_mismatches": (jobs.sent_price_mismatches, sql.SENT_PRICE_MISMATCHES),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS),
+    "reprocess_dead_letters": (jobs.reprocess_dead_letters, sql.DEAD_LETTERS_RECOVERED),
+    "backfill_older_export": (jobs.backfill_older_export, sql.CLEAN_WITH_OLDER_EXPORT),
+    "withdraw_delivery": (jobs.withdraw_delivery, sql.ORDERS_CHANGED_BY_WITHDRAWAL),
+    "monthly_sales_restated": (jobs.monthly_sales_restated, sql.MONTHS_RESTATED),
 }
 
 
