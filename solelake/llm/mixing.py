@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solelake.llm.storage import written
+from solelake.llm.storage import packed, unpacked, written
 
 
 def unit_hash(*columns: Column | str, seed: int) -> Column:
@@ -60,14 +60,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     stays empty. Columns of ``docs`` with the added names are replaced.
     """
     rates = written(repetition_rates(docs, weights, epochs).where("rate > 0")
-                    .select(F.col("source").alias("_source"), F.col("rate").alias("_rate"),
-                            poisson_steps(F.col("rate")).alias("_steps")), "rates")
-    u = unit_hash("doc_id", F.xxhash64("text"), seed=seed)
+                    .select(F.col("source").alias("rated"), "rate", poisson_steps(F.col("rate")).alias("steps")), "rates")
     own = [c for c in docs.columns if c not in ("copy", "repetition_rate")]
-    copies = (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_n", F.size(F.filter("_steps", lambda step: step <= u)))
-              .where("_n > 0")
-              .select(*[f"`{c}`" for c in own], F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy"),
-                      F.col("_rate").alias("repetition_rate")))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy", F.xxhash64("text"))
-    return (copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place"))
+    rows = docs.select(*packed(docs), F.col("source").alias("own_source"), F.xxhash64("text").alias("content"),
+                       F.col("doc_id").alias("id"))
+    u = unit_hash("id", "content", seed=seed)
+    copies = (rows.join(rates, F.col("own_source").eqNullSafe(F.col("rated")))
+              .withColumn("many", F.size(F.filter("steps", lambda step: step <= u))).where("many > 0")
+              .select("row", "id", "content", "rate", F.explode(F.sequence(F.lit(0), F.col("many") - 1)).alias("number")))
+    place = F.xxhash64(F.lit(seed + 1), "id", "number", "content")
+    return (copies.select("row", "number", "rate", place.alias("place")).repartition("place").sortWithinPartitions("place")
+            .select(*unpacked(own), F.col("number").alias("copy"), F.col("rate").alias("repetition_rate")))

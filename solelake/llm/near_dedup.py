@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solelake.llm.components import tied_to_smallest, with_smallest
-from solelake.llm.storage import written
+from solelake.llm.storage import packed, unpacked, written
 from solelake.llm.words import hashed_words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -268,6 +268,7 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """
     groups = near_copies(docs, similarity)
     gone = groups.where("group_id IS NOT NULL AND (doc_id IS NULL OR doc_id != group_id)").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
-    return docs.join(written(gone, "gone"), same, "left_anti")
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    rows = docs.select(*packed(docs), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("gone_key"))
+    return rows.join(written(gone, "gone"), same, "left_anti").select(*unpacked(docs.columns))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solelake.session import ensure_checkpoint_dir
 
@@ -19,3 +20,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(df: DataFrame, name: str = "row", apart: tuple[str, ...] = ()) -> list[Column]:
+    """All columns of ``df`` as one struct, so that an operator's own columns can't clash with them; those ``apart`` follow it."""
+    return [F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in apart]).alias(name), *[F.col(c) for c in apart]]
+
+
+def unpacked(columns: list[str], name: str = "row", apart: tuple[str, ...] = ()) -> list[Column]:
+    """The columns of a table that ``packed`` made a struct of."""
+    return [F.col(c) if c in apart else F.col(f"{name}.`{c}`").alias(c) for c in columns]

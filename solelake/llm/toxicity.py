@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from solelake.llm.storage import written
+from solelake.llm.storage import packed, unpacked, written
 from solelake.llm.words import dictionary_of, slices, split_words
 
 IDENTITY_GROUPS = (
@@ -194,9 +195,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     own = [c for c in docs.columns if c != "score"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            scores = pa.array(model.scores(batch.column(batch.num_columns - 1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch.column("text")))], ["row", "text", "score"])
 
-    kinds = ", ".join(f"`{c}` {t}" for c, t in docs.select([f"`{c}`" for c in own]).dtypes)
-    return docs.select(*[f"`{c}`" for c in own], F.col("text").alias("_text")).mapInArrow(scored, f"{kinds}, score double")
+    rows = docs.select(*packed(docs, apart=("text",)))
+    return rows.mapInArrow(scored, T.StructType([*rows.schema, T.StructField("score", T.DoubleType())])).select(
+        *unpacked(own, apart=("text",)), "score")

@@ -24,6 +24,7 @@ from solelake.llm.storage import written
 LEAF = 256
 SHARD_VECTORS = 25_000
 BLOCK_QUERIES = 5_000
+SPARE = 10  # more than k that a shard finds, as the order of nearly equal scores is settled afterwards
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -87,7 +88,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
                  factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query number, vec_id, score) of the ``k`` best of a shard for each query, without the query itself."""
+    """(query number, vec_id, score) of a shard's ``k`` best and a few more for each query, without the query itself."""
+    k += SPARE
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     length2 = (vectors ** 2).sum(1)
@@ -95,11 +97,13 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     points = np.column_stack([vectors, np.sqrt(np.maximum(radius2 - length2, 0))])
     size = np.sqrt((queries ** 2).sum(1))
     unit = queries / size[:, None] * np.sqrt(radius2)
+    # Scores are compared in steps of their possible range, so that equal vectors tie, whatever the summing order.
+    step = np.exp2(np.floor(np.log2(size * np.sqrt(radius2))) - 44)
     best_score = np.full((len(queries), k), -np.inf)
     best_at = np.full((len(queries), k), len(ids))
 
     def leaf(who: np.ndarray, members: np.ndarray) -> np.ndarray:
-        scores = np.round(queries[who] @ vectors[members].T, 13)  # so that equal vectors tie, whatever the summing order
+        scores = np.rint(queries[who] @ vectors[members].T / step[who, None]) * step[who, None]
         scores[query_ids[who][:, None] == ids[members]] = -np.inf
         better = (scores >= best_score[who, k - 1:]).any(1)
         some = who[better]

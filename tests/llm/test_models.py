@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import math
 import random
@@ -148,3 +149,32 @@ def test_nearest_vectors_match_brute_force(spark):
         assert np.allclose([r.score for r in own], (x @ x[q])[want], rtol=1e-12)
     assert {r.query_id for r in found} == set(range(0, 1500, 20))
     assert vector_search.nearest(table.where("vec_id = 0"), table.where("vec_id = 0")).count() == 0
+
+
+@pytest.mark.parametrize("size", [1e-12, 1e-8, 1.0, 1e6])
+def test_nearest_vectors_of_any_length_match_a_search_without_rounding(spark, size):
+    points = np.random.default_rng(5).normal(size=(700, 12)) * size
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, table.where("vec_id % 20 = 0"), k=20).orderBy("query_id", "rank").collect()
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    want = [(q, int(v)) for q in range(0, 700, 20) for v in np.argsort(-scores[q])[:20]]
+    assert [(r.query_id, r.vec_id) for r in found] == want
+
+
+def test_poisson_copies_follow_each_document_own_number(spark, documents):
+    rows = [(i, f"text {i}", "ab"[i % 2]) for i in range(300)]
+    docs = documents(rows)
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, weight double")
+    rates = {r.source: r.rate for r in mixing.repetition_rates(docs, weights).collect()}
+    numbers = {r.doc_id: r.u for r in docs.select("doc_id", mixing.unit_hash("doc_id", F.xxhash64("text"), seed=0).alias("u")).collect()}
+
+    def copies(rate, u):  # how many values of the distribution function are at most u
+        k, mass, total = 0, math.exp(-rate), math.exp(-rate)
+        while total <= u:
+            k, mass = k + 1, mass * rate / (k + 1)
+            total += mass
+        return k
+
+    found = collections.Counter(r.doc_id for r in mixing.mix_sources(docs, weights).collect())
+    assert {i: found[i] for i, _, _ in rows} == {i: copies(rates[s], numbers[i]) for i, _, s in rows}
