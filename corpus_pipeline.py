@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from solelake.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from solelake.llm.encoding import tokenizer_file
 from solelake.llm.queries import SMOOTHING
-from solelake.llm.storage import written
+from solelake.llm.storage import packed, unpacked, written
 
 TOXIC_SCORE = 0.5
 
@@ -20,7 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that are more likely toxic than not; the model learns from the ``labels`` table."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(toxicity.labelled_texts(docs, labels))
-    return toxicity.score(docs, model).where(f"score < {TOXIC_SCORE}").select(*docs.columns)
+    scored = toxicity.score(docs.select(*packed(docs, "document", apart=("text",))), model)
+    return scored.where(f"score < {TOXIC_SCORE}").select(
+        *unpacked(docs.columns, "document", apart=("text",)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One epoch, shuffled, in which large sources have a smaller share."""
-    return mixing.mix_sources(docs, mixing.smoothed_weights(docs, SMOOTHING)).select(*docs.columns)
+    own = ("doc_id", "source", "text")
+    mixed = mixing.mix_sources(docs.select(*packed(docs, "document", apart=own)), mixing.smoothed_weights(docs, SMOOTHING))
+    return mixed.select(*unpacked(docs.columns, "document", apart=own))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
