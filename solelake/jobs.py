@@ -23,7 +23,7 @@ from solelake.operators.transform import (WIDE_PERCENT, calendar_columns as cale
                                           fill_defaults as fill, price_columns as prices, transform_valid as clean_of)
 from solelake.plans.bronze import build_bronze as bronze_job
 from solelake.plans.gold import GoldKeyError, build_gold as gold_job
-from solelake.plans import recovery
+from solelake.plans import recovery, resends
 from solelake.plans.refresh import layer_row_counts as row_counts_of, read_raw
 from solelake.plans.silver import build_silver as silver_job
 from solelake.plans.warehouse import Warehouse
@@ -296,6 +296,14 @@ def build_bronze(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEF
     return read_table(spark, wh.raw, RAW_SCHEMA)
 
 
+def set_aside_resent_files(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Load the feed without files that were delivered before under another name; return what each file is."""
+    files = resends.delivered_files(spark.read.parquet(_path(tables_dir, "order_feed")))
+    wh = Warehouse(new_run_root(spark, "resends"))
+    resends.load_without_resends(order_feed(spark, tables_dir), files, wh.raw, run_ts)
+    return files
+
+
 def build_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Build the cleaned layer (and dead letters) from the feed; return the cleaned rows."""
     wh = Warehouse(new_run_root(spark, "silver"))

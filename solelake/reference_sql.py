@@ -373,3 +373,11 @@ FROM (SELECT c.year, c.month, c.revenueUsd,
   FROM ({TRANSFORMED_FEED}) c JOIN (SELECT order_id, landed_at FROM ({VALIDATED_FEED}) WHERE rejection_reason IS NULL) v
   ON v.order_id = c.orderId)
 GROUP BY year, month"""
+
+_LINE = " || ".join(f"coalesce(strlen({c}) || ':' || {c}, '-')" for c in SOURCE_COLUMNS)
+DELIVERED_FILES = f"""WITH lines AS (SELECT DISTINCT src_file, src_row, {_LINE} AS line FROM order_feed),
+files AS (SELECT src_file, count(*) AS lines, string_agg(src_row || '=' || line, chr(10) ORDER BY src_row, line) AS content
+  FROM lines GROUP BY src_file),
+landed AS (SELECT src_file, min(landed_at) AS landed_at FROM order_feed GROUP BY src_file)
+SELECT src_file, landed_at, lines, nullif(first_value(src_file) OVER (PARTITION BY content ORDER BY landed_at, src_file), src_file) AS resend_of
+FROM files JOIN landed USING (src_file)"""

@@ -62,6 +62,7 @@ CASES = {
     "reprocess_dead_letters": (jobs.reprocess_dead_letters, sql.DEAD_LETTERS_RECOVERED),
     "backfill_older_export": (jobs.backfill_older_export, sql.CLEAN_WITH_OLDER_EXPORT),
     "withdraw_delivery": (jobs.withdraw_delivery, sql.ORDERS_CHANGED_BY_WITHDRAWAL),
+    "set_aside_resent_files": (jobs.set_aside_resent_files, sql.DELIVERED_FILES),
     "monthly_sales_restated": (jobs.monthly_sales_restated, sql.MONTHS_RESTATED),
 }
 
