@@ -45,3 +45,11 @@ def test_hot_order_id_is_not_gathered_in_one_task(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_first_rows_are_never_broadcast(spark, data_root):
+    # So small a feed would be broadcast if Spark chose by its estimate, which is as wrong for a large one.
+    for job in (jobs.validate_feed, jobs.transform_valid):
+        df = job(spark, f"{data_root}/sf0.001")
+        df.collect()
+        assert "BroadcastHashJoin" not in _plan(df) and "SortMergeJoin" in _plan(df)
