@@ -29,9 +29,9 @@ def delivered_files(received: DataFrame) -> DataFrame:
     the number and the sums of these. Sums are combined before the shuffle, so
     no file's lines come together in one task.
     """
-    lines = (received.select("src_file", "src_row", "landed_at", F.md5(_line_text()).alias("line"))
+    lines = (received.select("src_file", "src_row", "landed_at", F.unhex(F.md5(_line_text())).alias("line"))
              .groupBy("src_file", "src_row", "line").agg(F.min("landed_at").alias("landed_at")))
-    sums = [F.sum(F.conv(F.substring("line", start, HALF), 16, 10).cast("decimal(28,0)")).alias(name)
+    sums = [F.sum(F.conv(F.substring(F.hex("line"), start, HALF), 16, 10).cast("decimal(28,0)")).alias(name)
             for name, start in (("first_sum", 1), ("second_sum", 1 + HALF))]
     files = lines.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"), *sums)
     same = Window.partitionBy("lines", "first_sum", "second_sum").orderBy("landed_at", "src_file")
@@ -41,5 +41,10 @@ def delivered_files(received: DataFrame) -> DataFrame:
 
 
 def load_without_resends(feed: DataFrame, files: DataFrame, raw_path: str, run_ts: dt.datetime) -> dict[str, int]:
-    """Replace the raw layer with the feed's rows from files that aren't resends; return rows read and written."""
-    return build_bronze(feed.join(files.where("resend_of IS NULL").select("src_file"), "src_file", "left_semi"), raw_path, run_ts)
+    """Replace the raw layer with the feed's rows from files that aren't resends; return rows read and written.
+
+    ``files`` is the stored result of ``delivered_files``: Spark knows its size then, and needn't shuffle the whole
+    feed to leave out a few files.
+    """
+    resent = files.where("resend_of IS NOT NULL").select("src_file")
+    return build_bronze(feed.join(resent, "src_file", "left_anti"), raw_path, run_ts)

@@ -53,3 +53,8 @@ def test_first_rows_are_never_broadcast(spark, data_root):
         df = job(spark, f"{data_root}/sf0.001")
         df.collect()
         assert "BroadcastHashJoin" not in _plan(df) and "SortMergeJoin" in _plan(df)
+
+
+def test_delivered_files_are_worked_out_once(spark, data_root):
+    # What the load left out is read back, not found again by another pass over the feed.
+    assert "Exchange" not in _plan(jobs.set_aside_resent_files(spark, f"{data_root}/sf0.001"))
